@@ -226,6 +226,22 @@ def documents(ledger_documents: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def document_headers(opener_rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per document, without ids: its origin, opening seq and header fields."""
+    ledger_part = opener_rows.select(
+        F.lit(LEDGER).alias("doc_origin"),
+        F.col("opener_seq").alias("doc_seq"),
+        F.col("HDBK").alias("journal_id"),
+        "period_id",
+        "number",
+        "dt",
+    )
+    own_part = lines.filter(F.col("doc_origin") == PARTY).select(
+        "doc_origin", "doc_seq", "journal_id", "period_id", "number", "dt"
+    )
+    return ledger_part.unionByName(own_part)
+
+
 def history(lines: DataFrame, document_table: DataFrame) -> DataFrame:
     """The posting-line table: kept ledger lines by seq, then party lines by seq.
 

@@ -44,9 +44,18 @@ class Model:
     def checked_rows(self) -> DataFrame:
         return lines.checked_rows(self.extracts.ledger, self.extracts.party_lines, self.config.excluded_years)
 
+    @cached_property
+    def openers(self) -> DataFrame:
+        return lines.openers(self.checked_rows)
+
     @cached_property
     def ledger_documents(self) -> DataFrame:
-        return lines.numbered_ledger_documents(lines.openers(self.checked_rows))
+        return lines.numbered_ledger_documents(self.openers)
+
+    @property
+    def document_headers(self) -> DataFrame:
+        """Documents without ids: period_id, journal_id, number, dt per document."""
+        return lines.document_headers(self.openers, self.lines)
 
     @cached_property
     def line_set(self) -> lines.LineSet:
