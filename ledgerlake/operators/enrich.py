@@ -73,8 +73,17 @@ def with_account_classes(df: DataFrame, account_table: DataFrame) -> DataFrame:
     return out
 
 
-def history_report(lines: DataFrame, journal_table: DataFrame, account_table: DataFrame, party_table: DataFrame) -> DataFrame:
-    """Every ledger and party line with document, journal, account, classes and party."""
+def history_report(
+    lines: DataFrame,
+    journal_table: DataFrame,
+    account_table: DataFrame,
+    party_table: DataFrame,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
+    """Every ledger and party line with document, journal, account, classes and party.
+
+    ``carry`` names extra line columns to keep at the end of each row.
+    """
     jrn = journal_table.select(
         F.col("id").alias("journal_id"),
         F.col("name").alias("journal_name"),
@@ -89,7 +98,7 @@ def history_report(lines: DataFrame, journal_table: DataFrame, account_table: Da
     )
     base = lines.select(
         "period_id", "journal_id", "number", "dt", "description",
-        "account_id", "party_id", "debit", "credit", "tallied", "tally_number",
+        "account_id", "party_id", "debit", "credit", "tallied", "tally_number", *carry,
     )
     enriched = with_account_classes(with_account(base.join(jrn, "journal_id", "left"), account_table), account_table)
     enriched = enriched.join(prt, "party_id", "left")
@@ -114,4 +123,5 @@ def history_report(lines: DataFrame, journal_table: DataFrame, account_table: Da
         *signed_measures(F.col("debit"), F.col("credit"), cast=MEASURE),
         "tallied",
         "tally_number",
+        *carry,
     )

@@ -41,7 +41,7 @@ def _col_name(name: str) -> str:
     return name.replace(".", "_")
 
 
-def _aggregates(config: LedgerConfig) -> list[Column]:
+def kpi_aggregates(config: LedgerConfig) -> list[Column]:
     is_cost = account_filter(config.cost_filter)
     is_revenue = account_filter(config.revenue_filter)
     views = {"history": F.lit(True), "cost": is_cost, "revenue": is_revenue}
@@ -67,9 +67,24 @@ def _aggregates(config: LedgerConfig) -> list[Column]:
     return aggs
 
 
+def kpi_partial_sums(history: DataFrame, config: LedgerConfig) -> DataFrame:
+    """Additive per-month sums behind the KPIs; partial sums of disjoint line sets add up."""
+    return history.groupBy("period_id").agg(*kpi_aggregates(config))
+
+
+def combine_kpi_sums(partials: DataFrame) -> DataFrame:
+    """Add partial KPI sums of several line sets (NULL stays NULL only when all parts are)."""
+    value_cols = [c for c in partials.columns if c != "period_id"]
+    return partials.groupBy("period_id").agg(*[F.sum(c).alias(c) for c in value_cols])
+
+
 def kpi_wide(history: DataFrame, config: LedgerConfig) -> DataFrame:
     """One row per month with one rounded value column and one ``has_`` flag per enabled KPI."""
-    sums = history.groupBy("period_id").agg(*_aggregates(config))
+    return kpi_wide_from_sums(kpi_partial_sums(history, config), config)
+
+
+def kpi_wide_from_sums(sums: DataFrame, config: LedgerConfig) -> DataFrame:
+    """Rounded KPI values and row flags from the per-month sums."""
     values: dict[str, Column] = {}
     present: dict[str, Column] = {}
     any_before: Column = F.lit(False)
@@ -100,12 +115,11 @@ def kpi_wide(history: DataFrame, config: LedgerConfig) -> DataFrame:
         values[col] = value.cast(KPI_VALUE)
         present[col] = has
         any_before = any_before | has
-    out = sums.select(
+    return sums.select(
         F.col("period_id").cast("int").alias("period_id"),
         *[values[c].alias(c) for c in values],
         *[present[c].alias(f"has_{c}") for c in present],
     )
-    return out
 
 
 def kpidata(history: DataFrame, config: LedgerConfig) -> DataFrame:
@@ -113,7 +127,12 @@ def kpidata(history: DataFrame, config: LedgerConfig) -> DataFrame:
 
     ids run from 1 in catalogue order, then by period.
     """
-    wide = kpi_wide(history, config)
+    return kpidata_from_sums(kpi_partial_sums(history, config), config, history.sparkSession)
+
+
+def kpidata_from_sums(sums: DataFrame, config: LedgerConfig, spark: SparkSession) -> DataFrame:
+    """The KPI table from per-month sums (see :func:`kpi_partial_sums`)."""
+    wide = kpi_wide_from_sums(sums, config)
     entries = []
     for order, k in enumerate(KPI_CATALOGUE):
         if not config.enabled(k.name):
@@ -128,7 +147,6 @@ def kpidata(history: DataFrame, config: LedgerConfig) -> DataFrame:
             )
         )
     if not entries:
-        spark = history.sparkSession
         schema = "id bigint, kpi_id string, period_id int, value decimal(22,4)"
         return spark.createDataFrame([], schema)
     long = wide.select("period_id", F.inline(F.array(*entries))).filter(F.col("present"))

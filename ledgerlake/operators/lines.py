@@ -45,6 +45,8 @@ from ledgerlake.operators.ids import sequential_ids
 KEY = ["HYEAR", "HDBK", "HDOCNO"]
 LEDGER, PARTY = 0, 1
 EXTRACT_NAMES = {LEDGER: "ledger", PARTY: "party"}
+# Columns that callers may attach to tested rows and that follow them into lines.
+CARRIED_COLUMNS = ("bucket",)
 
 
 def _checked_rows(raw: DataFrame, origin: int, remark: str, excluded_years: tuple[int, ...]) -> DataFrame:
@@ -140,8 +142,13 @@ class LineSet:
             F.when(F.col("origin") == LEDGER, "ledger").otherwise("party").alias("extract"),
             "seq",
             "reason",
+            *self._carried(),
         )
 
+    def _carried(self) -> list[str]:
+        """Extra columns a caller attached to the decided rows (e.g. a key bucket)."""
+        return [c for c in CARRIED_COLUMNS if c in self.decided.columns]
+
     @property
     def lines(self) -> DataFrame:
         """Kept lines with their document header; no ids yet.
@@ -174,6 +181,7 @@ class LineSet:
             credit.alias("credit"),
             "tallied",
             "tally_number",
+            *self._carried(),
         )
 
 
@@ -194,25 +202,28 @@ def match_documents(rows: DataFrame, ledger_documents: DataFrame) -> LineSet:
     return LineSet(decided)
 
 
-def documents(ledger_documents: DataFrame, lines: DataFrame) -> DataFrame:
+def _document_rows(lines: DataFrame) -> DataFrame:
+    """One row per document: the line that opened it.
+
+    A ledger document's opener is itself a kept ledger line, and a party line
+    without a ledger document opens its own, so documents follow from lines.
+    """
+    opener = (F.col("origin") == F.col("doc_origin")) & (F.col("seq") == F.col("doc_seq"))
+    return lines.filter(opener).select("doc_origin", "doc_seq", "journal_id", "period_id", "number", "dt", "description")
+
+
+def document_headers(lines: DataFrame) -> DataFrame:
+    """Documents without ids: origin, opening seq and header fields."""
+    return _document_rows(lines)
+
+
+def documents(lines: DataFrame) -> DataFrame:
     """The document table: ledger documents, then one per party line opening its own.
 
     Ledger documents are numbered by their opener's ``seq`` and party
     documents after them by the party line's ``seq``.
     """
-    ledger_part = ledger_documents.select(
-        F.lit(LEDGER).alias("doc_origin"),
-        F.col("opener_seq").alias("doc_seq"),
-        F.col("HDBK").alias("journal_id"),
-        "period_id",
-        "number",
-        "dt",
-        "description",
-    )
-    own_part = lines.filter(F.col("doc_origin") == PARTY).select(
-        "doc_origin", "doc_seq", "journal_id", "period_id", "number", "dt", "description"
-    )
-    numbered = sequential_ids(ledger_part.unionByName(own_part), "doc_origin", "doc_seq", "id")
+    numbered = sequential_ids(_document_rows(lines), "doc_origin", "doc_seq", "id")
     return numbered.select(
         "id",
         "period_id",
@@ -226,22 +237,6 @@ def documents(ledger_documents: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def document_headers(opener_rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per document, without ids: its origin, opening seq and header fields."""
-    ledger_part = opener_rows.select(
-        F.lit(LEDGER).alias("doc_origin"),
-        F.col("opener_seq").alias("doc_seq"),
-        F.col("HDBK").alias("journal_id"),
-        "period_id",
-        "number",
-        "dt",
-    )
-    own_part = lines.filter(F.col("doc_origin") == PARTY).select(
-        "doc_origin", "doc_seq", "journal_id", "period_id", "number", "dt"
-    )
-    return ledger_part.unionByName(own_part)
-
-
 def history(lines: DataFrame, document_table: DataFrame) -> DataFrame:
     """The posting-line table: kept ledger lines by seq, then party lines by seq.
 
@@ -271,4 +266,5 @@ def history(lines: DataFrame, document_table: DataFrame) -> DataFrame:
         "tally_number",
         "origin",
         "seq",
+        "period_id",
     )

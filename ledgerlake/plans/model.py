@@ -7,8 +7,9 @@ optimises as a whole, so a report only scans the columns it needs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Optional
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ class Model:
 
     extracts: Extracts
     config: LedgerConfig
+    decided_rows: Optional[DataFrame] = None
 
     # Dimensions -----------------------------------------------------------------
     @cached_property
@@ -55,12 +57,22 @@ class Model:
     @property
     def document_headers(self) -> DataFrame:
         """Documents without ids: period_id, journal_id, number, dt per document."""
-        return lines.document_headers(self.openers, self.lines)
+        return lines.document_headers(self.lines)
 
     @cached_property
     def line_set(self) -> lines.LineSet:
+        if self.decided_rows is not None:
+            return lines.LineSet(self.decided_rows)
         return lines.match_documents(self.checked_rows, self.ledger_documents)
 
+    def decided(self) -> DataFrame:
+        """Every tested row with its document match and keep decision."""
+        return self.line_set.decided
+
+    def with_decided(self, decided_rows: DataFrame) -> "Model":
+        """The same model over already-decided rows, e.g. read back from storage."""
+        return replace(self, decided_rows=decided_rows)
+
     @property
     def lines(self) -> DataFrame:
         """Kept lines with their document header (no ids); the input of every report."""
@@ -72,7 +84,7 @@ class Model:
 
     @cached_property
     def documents(self) -> DataFrame:
-        return lines.documents(self.ledger_documents, self.lines)
+        return lines.documents(self.lines)
 
     @cached_property
     def history(self) -> DataFrame:

@@ -262,3 +262,45 @@ def subledger_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 def unused_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     m = standard_model(spark, source_dir)
     return analytics.unused_accounts(m.accounts, m.lines)
+
+
+# Jobs that write ---------------------------------------------------------------------
+
+
+def _store_root(spark: SparkSession, kind: str, source_dir: str) -> str:
+    import hashlib
+
+    from ledgerlake.plans.storage import work_root
+
+    digest = hashlib.sha256(source_dir.encode()).hexdigest()[:16]
+    return work_root(spark, f"ledgerlake/{kind}/{digest}")
+
+
+def model_store(spark: SparkSession, source_dir: str) -> str:
+    """Where the standard run keeps the stored model of a source folder."""
+    return _store_root(spark, "model", source_dir)
+
+
+def ledger_import(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Import the extracts into the stored model and return its history table.
+
+    A rerun after a stop resumes: finished tables are reused, the rest redone.
+    """
+    from ledgerlake.plans.importer import import_ledger, stored_table
+
+    root = model_store(spark, source_dir)
+    import_ledger(spark, source_dir, root, STANDARD_CONFIG)
+    return stored_table(spark, root, "history")
+
+
+def report_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the history and balance reports by fiscal year; rows per written partition."""
+    from ledgerlake.plans.export import export_reports, exported_partition_counts
+
+    m = standard_model(spark, source_dir)
+    manifest = export_reports(
+        spark,
+        _store_root(spark, "export", source_dir),
+        {"history": m.history_report, "balance": m.balance_report},
+    )
+    return exported_partition_counts(spark, manifest)
