@@ -27,30 +27,24 @@ def as_text(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def _without_leading_zeros(c: Column) -> Column:
-    return F.regexp_replace(c, r"^(-?)0+([0-9])", "$1$2")
-
-
 def is_int32(c: Column) -> Column:
-    """True when the text is an optionally signed decimal integer that fits 32 bits."""
-    stripped = _without_leading_zeros(c)
-    return F.coalesce(
-        c.rlike(_NUMBER_PATTERN)
-        & (F.length(stripped) <= 11)
-        & stripped.try_cast("bigint").between(INT32_MIN, INT32_MAX),
-        F.lit(False),
-    )
+    """True when the text is an optionally signed decimal integer that fits 32 bits.
+
+    The pattern rules out blanks and '+', which a cast would accept; the cast
+    then rejects values outside the 32-bit range, leading zeros included.
+    """
+    return F.coalesce(c.rlike(_NUMBER_PATTERN) & c.try_cast("int").isNotNull(), F.lit(False))
 
 
 def parse_int(c: Column) -> Column:
     """The integer value of text accepted by :func:`is_int32`, else NULL."""
-    return F.when(is_int32(c), _without_leading_zeros(c).try_cast("bigint").cast("int"))
+    return F.when(c.rlike(_NUMBER_PATTERN), c.try_cast("int"))
 
 
 def is_amount(c: Column) -> Column:
     """True when the text is a plain signed decimal amount below 10^13 in magnitude."""
-    integer_part = F.regexp_replace(F.regexp_replace(c, r"^-", ""), r"\..*$", "")
-    significant = F.regexp_replace(integer_part, r"^0+([0-9])", "$1")
+    integer_part = F.substring_index(F.ltrim(c, F.lit("-")), ".", 1)
+    significant = F.ltrim(integer_part, F.lit("0"))
     return F.coalesce(
         c.rlike(_AMOUNT_PATTERN)
         & (F.length(significant) <= _AMOUNT_INT_DIGITS)
@@ -61,7 +55,7 @@ def is_amount(c: Column) -> Column:
 
 def parse_amount(c: Column) -> Column:
     """Amount rounded half away from zero to two decimals, NULL when invalid."""
-    return F.when(is_amount(c), c.try_cast("decimal(15,2)"))
+    return F.when(c.rlike(_AMOUNT_PATTERN), c.try_cast("decimal(15,2)"))
 
 
 def is_date(c: Column) -> Column:

@@ -32,14 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.ledger import fiscal_period, split_amount
-from ledgerlake.functions.text import (
-    is_amount,
-    is_date,
-    is_int32,
-    parse_amount,
-    parse_date,
-    parse_int,
-)
+from ledgerlake.functions.text import is_amount, is_date, is_int32, parse_amount, parse_date, parse_int
 from ledgerlake.operators.ids import sequential_ids
 
 KEY = ["HYEAR", "HDBK", "HDOCNO"]
@@ -50,26 +43,20 @@ CARRIED_COLUMNS = ("bucket",)
 
 
 def _checked_rows(raw: DataFrame, origin: int, remark: str, excluded_years: tuple[int, ...]) -> DataFrame:
-    """Tag each row with its parsed fields and test results; drop excluded years."""
-    year_ok = is_int32(F.col("HYEAR"))
-    amount_ok = is_amount(F.col("HAMOUNT"))
-    match_ok = (F.col("HMATCHNO") == "") | is_int32(F.col("HMATCHNO"))
-    header_ok = is_int32(F.col("HMONTH")) & is_int32(F.col("HDOCNO")) & is_date(F.col("HDOCDATE"))
-    year = parse_int(F.col("HYEAR"))
-    reason = (
-        F.when(~year_ok, "year")
-        .when(~amount_ok, "amount")
-        .when(~match_ok, "match")
-        .when(~header_ok, "header")
-    )
+    """Tag each row with its parsed fields and test results; drop excluded years.
+
+    The four test flags are computed once in a first projection; the
+    combined flags and the reason are derived from them in a second one, so
+    each regular expression runs once per field.
+    """
     exported = F.col("exported_at") if "exported_at" in raw.columns else F.lit(None).cast("timestamp")
     party_ref: Column = F.col("HCUSSUP") if origin == LEDGER else F.lit(None).cast("string")
-    rows = raw.select(
+    tested = raw.select(
         F.lit(origin).alias("origin"),
         F.col("seq"),
         exported.alias("exported_at"),
         *KEY,
-        year.alias("year"),
+        parse_int(F.col("HYEAR")).alias("year"),
         parse_int(F.col("HMONTH")).alias("month"),
         parse_int(F.col("HDOCNO")).alias("number"),
         parse_date(F.col("HDOCDATE")).alias("dt"),
@@ -79,19 +66,45 @@ def _checked_rows(raw: DataFrame, origin: int, remark: str, excluded_years: tupl
         parse_amount(F.col("HAMOUNT")).alias("amount"),
         (F.col("HSTATUS") == "T").alias("tallied"),
         parse_int(F.col("HMATCHNO")).alias("tally_number"),
-        (year_ok & amount_ok & match_ok).alias("pass3"),
-        (year_ok & amount_ok & match_ok & header_ok).alias("pass4"),
-        reason.alias("reason"),
+        is_int32(F.col("HYEAR")).alias("ok_year"),
+        is_amount(F.col("HAMOUNT")).alias("ok_amount"),
+        ((F.col("HMATCHNO") == "") | is_int32(F.col("HMATCHNO"))).alias("ok_match"),
+        (is_int32(F.col("HMONTH")) & is_int32(F.col("HDOCNO")) & is_date(F.col("HDOCDATE"))).alias("ok_header"),
     )
     if excluded_years:
-        rows = rows.filter(~F.coalesce(F.col("year").isin(*excluded_years), F.lit(False)))
-    return rows
+        tested = tested.filter(~(F.col("ok_year") & F.col("year").isin(*excluded_years)))
+    pass3 = F.col("ok_year") & F.col("ok_amount") & F.col("ok_match")
+    reason = (
+        F.when(~F.col("ok_year"), "year")
+        .when(~F.col("ok_amount"), "amount")
+        .when(~F.col("ok_match"), "match")
+        .when(~F.col("ok_header"), "header")
+    )
+    return tested.select(
+        *[c for c in tested.columns if not c.startswith("ok_")],
+        pass3.alias("pass3"),
+        (pass3 & F.col("ok_header")).alias("pass4"),
+        reason.alias("reason"),
+    )
+
+
+def spread(raw: DataFrame) -> DataFrame:
+    """Spread a scan over the session's cores when it has fewer input splits.
+
+    Validation parses every field with regular expressions, so it should run
+    on all cores. A large extract already scans as many splits; only a small
+    one (a few row groups) pays for this round-robin shuffle.
+    """
+    parallelism = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.isStreaming or raw.rdd.getNumPartitions() >= parallelism:
+        return raw
+    return raw.repartition(parallelism)
 
 
 def checked_rows(ledger: DataFrame, party_lines: DataFrame, excluded_years: tuple[int, ...]) -> DataFrame:
     """Both line extracts as one frame of tested rows, ``origin`` 0 (ledger) or 1 (party)."""
-    return _checked_rows(ledger, LEDGER, "HREM", excluded_years).unionByName(
-        _checked_rows(party_lines, PARTY, "HREMINT", excluded_years)
+    return _checked_rows(spread(ledger), LEDGER, "HREM", excluded_years).unionByName(
+        _checked_rows(spread(party_lines), PARTY, "HREMINT", excluded_years)
     )
 
 
@@ -116,13 +129,6 @@ def openers(rows: DataFrame) -> DataFrame:
     )
 
 
-def numbered_ledger_documents(opener_rows: DataFrame) -> DataFrame:
-    """Ledger documents numbered 1..n by their opener's ``seq``."""
-    return sequential_ids(opener_rows.withColumn("_major", F.lit(LEDGER)), "_major", "opener_seq", "document_id").drop(
-        "_major"
-    )
-
-
 def _kept(has_opener: Column) -> Column:
     ledger_kept = F.col("pass4") | (F.col("pass3") & has_opener & (F.col("opener_seq") < F.col("seq")))
     party_kept = F.col("pass4") | (F.col("pass3") & has_opener)
@@ -167,7 +173,6 @@ class LineSet:
             F.col("HDBK").alias("journal_id"),
             F.when(attached, LEDGER).otherwise(PARTY).alias("doc_origin"),
             F.when(attached, F.col("opener_seq")).otherwise(F.col("seq")).alias("doc_seq"),
-            F.when(attached, F.col("document_id")).alias("ledger_document_id"),
             F.when(attached, F.col("period_id")).otherwise(own_period).alias("period_id"),
             F.when(attached, F.col("doc_number")).otherwise(F.col("number")).alias("number"),
             F.when(attached, F.col("doc_dt")).otherwise(F.col("dt")).alias("dt"),
@@ -185,11 +190,10 @@ class LineSet:
         )
 
 
-def match_documents(rows: DataFrame, ledger_documents: DataFrame) -> LineSet:
+def match_documents(rows: DataFrame, opener_rows: DataFrame) -> LineSet:
     """Join every tested row to its key's ledger document and decide what is kept."""
-    docs = ledger_documents.select(
+    docs = opener_rows.select(
         *KEY,
-        "document_id",
         "opener_seq",
         "period_id",
         F.col("number").alias("doc_number"),
@@ -240,19 +244,11 @@ def documents(lines: DataFrame) -> DataFrame:
 def history(lines: DataFrame, document_table: DataFrame) -> DataFrame:
     """The posting-line table: kept ledger lines by seq, then party lines by seq.
 
-    Lines attached to a ledger document already carry its id; lines opening
-    their own document take it from the document table by ``doc_seq``.
+    Each line finds its document id by the document's opening row
+    (``doc_origin``, ``doc_seq``), a unique key of the document table.
     """
-    own_ids = document_table.filter(F.col("doc_origin") == PARTY).select(
-        F.col("doc_seq").alias("seq"), F.col("id").alias("own_document_id")
-    )
-    party = lines.filter(F.col("origin") == PARTY).join(own_ids, "seq", "left")
-    ledger = lines.filter(F.col("origin") == LEDGER).withColumn(
-        "own_document_id", F.lit(None).cast("bigint")
-    )
-    with_docs = ledger.unionByName(party).withColumn(
-        "document_id", F.coalesce(F.col("ledger_document_id"), F.col("own_document_id")).cast("bigint")
-    )
+    doc_ids = document_table.select("doc_origin", "doc_seq", F.col("id").alias("document_id"))
+    with_docs = lines.join(doc_ids, ["doc_origin", "doc_seq"], "inner")
     numbered = sequential_ids(with_docs, "origin", "seq", "id")
     return numbered.select(
         "id",

@@ -50,10 +50,6 @@ class Model:
     def openers(self) -> DataFrame:
         return lines.openers(self.checked_rows)
 
-    @cached_property
-    def ledger_documents(self) -> DataFrame:
-        return lines.numbered_ledger_documents(self.openers)
-
     @property
     def document_headers(self) -> DataFrame:
         """Documents without ids: period_id, journal_id, number, dt per document."""
@@ -63,7 +59,7 @@ class Model:
     def line_set(self) -> lines.LineSet:
         if self.decided_rows is not None:
             return lines.LineSet(self.decided_rows)
-        return lines.match_documents(self.checked_rows, self.ledger_documents)
+        return lines.match_documents(self.checked_rows, self.openers)
 
     def decided(self) -> DataFrame:
         """Every tested row with its document match and keep decision."""
