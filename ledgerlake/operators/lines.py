@@ -109,22 +109,24 @@ def checked_rows(ledger: DataFrame, party_lines: DataFrame, excluded_years: tupl
 
 
 def openers(rows: DataFrame) -> DataFrame:
-    """One row per ledger document key with the header of its opener."""
-    first = F.min(
-        F.struct("seq", "year", "month", "number", "dt", "remark", "exported_at")
-    ).alias("o")
+    """One row per ledger document key with the header of its opener.
+
+    One ``min_by`` per header field rather than the minimum of one struct:
+    a report that does not use a field (say the long remark) lets column
+    pruning drop its aggregate, and when only fixed-width fields remain
+    Spark picks a hash aggregate.
+    """
+    seq = F.col("seq")
     return (
         rows.filter((F.col("origin") == LEDGER) & F.col("pass4"))
         .groupBy(*KEY)
-        .agg(first)
-        .select(
-            *KEY,
-            F.col("o.seq").alias("opener_seq"),
-            fiscal_period(F.col("o.year"), F.col("o.month")).alias("period_id"),
-            F.col("o.number").alias("number"),
-            F.col("o.dt").alias("dt"),
-            F.col("o.remark").alias("description"),
-            F.col("o.exported_at").alias("opener_exported_at"),
+        .agg(
+            F.min(seq).alias("opener_seq"),
+            F.min_by(fiscal_period(F.col("year"), F.col("month")), seq).alias("period_id"),
+            F.min_by(F.col("number"), seq).alias("number"),
+            F.min_by(F.col("dt"), seq).alias("dt"),
+            F.min_by(F.col("remark"), seq).alias("description"),
+            F.min_by(F.col("exported_at"), seq).alias("opener_exported_at"),
         )
     )
 

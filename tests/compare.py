@@ -7,7 +7,7 @@ import os
 from collections import Counter
 from decimal import Decimal
 
-import duckdb
+import duckdb  # reference engine for tests
 
 EXTRACT_TABLES = ("journal_extract", "account_extract", "party_extract", "ledger_extract", "party_line_extract")
 
