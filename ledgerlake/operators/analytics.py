@@ -394,14 +394,18 @@ def late_lines(lines: DataFrame, max_days: int = 30) -> DataFrame:
     )
 
 
-def customer_statement(history: DataFrame, lines: DataFrame, party_table: DataFrame) -> DataFrame:
-    """Customer sub-ledger lines in date order with a running balance per customer."""
+def customer_statement(numbered_lines: DataFrame, party_table: DataFrame) -> DataFrame:
+    """Customer sub-ledger lines in date order with a running balance per customer.
+
+    ``numbered_lines`` are the kept lines with their line ``id``; each carries
+    its document's date and number already.
+    """
     customers = party_table.filter(F.col("customer")).select(F.col("id").alias("party_id"))
-    party_lines = history.filter((F.col("origin") == PARTY)).select(
-        F.col("id").alias("line_id"), "seq", "party_id", "debit", "credit"
+    statement = (
+        numbered_lines.filter(F.col("origin") == PARTY)
+        .select(F.col("id").alias("line_id"), "party_id", "dt", "number", "debit", "credit")
+        .join(customers, "party_id", "left_semi")
     )
-    headers = lines.filter(F.col("origin") == PARTY).select("seq", "dt", "number")
-    statement = party_lines.join(customers, "party_id", "left_semi").join(headers, "seq", "inner")
     running = running_total(
         statement,
         by=["party_id"],

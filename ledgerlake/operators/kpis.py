@@ -32,7 +32,6 @@ from ledgerlake.functions.ledger import (
     round_half_up_4,
     safe_ratio,
 )
-from ledgerlake.operators.ids import sequential_ids
 
 KPI_COLUMNS = ["kpi_id", "period_id", "value"]
 
@@ -150,9 +149,10 @@ def kpidata_from_sums(sums: DataFrame, config: LedgerConfig, spark: SparkSession
         schema = "id bigint, kpi_id string, period_id int, value decimal(22,4)"
         return spark.createDataFrame([], schema)
     long = wide.select("period_id", F.inline(F.array(*entries))).filter(F.col("present"))
-    numbered = sequential_ids(long.withColumn("_minor", F.col("period_id").cast("bigint")), "kpi_order", "_minor", "id")
-    return numbered.select(
-        "id",
+    # At most 14 rows per month, so one ordered window numbers them without a second pass.
+    in_order = Window.orderBy("kpi_order", "period_id")
+    return long.select(
+        F.row_number().over(in_order).cast("bigint").alias("id"),
         "kpi_id",
         F.col("period_id").cast("int").alias("period_id"),
         F.col("value").cast(KPI_VALUE).alias("value"),

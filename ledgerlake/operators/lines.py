@@ -243,16 +243,19 @@ def documents(lines: DataFrame) -> DataFrame:
     )
 
 
-def history(lines: DataFrame, document_table: DataFrame) -> DataFrame:
-    """The posting-line table: kept ledger lines by seq, then party lines by seq.
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Kept lines with their line ``id``: ledger lines by seq, then party lines by seq."""
+    return sequential_ids(lines, "origin", "seq", "id")
+
+
+def history(numbered: DataFrame, document_table: DataFrame) -> DataFrame:
+    """The posting-line table from numbered lines.
 
     Each line finds its document id by the document's opening row
     (``doc_origin``, ``doc_seq``), a unique key of the document table.
     """
     doc_ids = document_table.select("doc_origin", "doc_seq", F.col("id").alias("document_id"))
-    with_docs = lines.join(doc_ids, ["doc_origin", "doc_seq"], "inner")
-    numbered = sequential_ids(with_docs, "origin", "seq", "id")
-    return numbered.select(
+    return numbered.join(doc_ids, ["doc_origin", "doc_seq"], "inner").select(
         "id",
         "document_id",
         "account_id",

@@ -82,9 +82,14 @@ class Model:
     def documents(self) -> DataFrame:
         return lines.documents(self.lines)
 
+    @cached_property
+    def numbered_lines(self) -> DataFrame:
+        """Kept lines with their line id (no document id)."""
+        return lines.numbered_lines(self.lines)
+
     @cached_property
     def history(self) -> DataFrame:
-        return lines.history(self.lines, self.documents)
+        return lines.history(self.numbered_lines, self.documents)
 
     def document_table(self) -> DataFrame:
         return self.documents.select("id", "period_id", "journal_id", "number", "dt", "duedt", "description")

@@ -252,7 +252,7 @@ def late_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_statement(spark: SparkSession, source_dir: str) -> DataFrame:
     m = standard_model(spark, source_dir)
-    return analytics.customer_statement(m.history, m.lines, m.parties)
+    return analytics.customer_statement(m.numbered_lines, m.parties)
 
 
 def subledger_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
