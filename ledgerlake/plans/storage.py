@@ -27,16 +27,16 @@ SUCCESS_MARKER = "_SUCCESS"
 def work_root(spark: SparkSession, name: str) -> str:
     """A folder for ``name`` under the session's shared checkpoint folder.
 
-    The folder comes from ``spark.checkpoint.dir``. When a session has none
-    (a local run), a new private folder is made and recorded there.
+    The folder comes from ``spark.checkpoint.dir`` (or the context's checkpoint
+    folder). When a session has neither (a local run), a new private folder is
+    made and set as the context's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         import tempfile
 
-        root = tempfile.mkdtemp(prefix="ledgerlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlake-"))
+        root = spark.sparkContext.getCheckpointDir()
     return f"{root.rstrip('/')}/{name}"
 
 

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from ledgerlake import Extracts, LedgerConfig, build_model
 from ledgerlake.operators.reports import account_totals
 from ledgerlake.plans.export import export_reports, exported_partition_counts
-from ledgerlake.plans.importer import ImportJob, import_ledger, run_key, source_fingerprint, stored_table
+from ledgerlake.plans.importer import (
+    ImportCheckError,
+    ImportJob,
+    import_ledger,
+    run_key,
+    source_fingerprint,
+    stored_table,
+)
 from ledgerlake.plans.storage import TableStore
 from ledgerlake.plans.year_replace import replace_years, stored_account_totals
 from tests import golden
@@ -107,3 +114,18 @@ def test_report_export_round_trip(spark, source, scratch_dir):
     back = spark.read.parquet(manifest["tables"]["history"]).select(*model.history_report.columns)
     assert _rows(back) == _rows(model.history_report)
     assert set(y for _, y in counts) == {2022, 2023}
+
+
+def test_strict_import_refuses_failing_checks(spark, source, scratch_dir):
+    root = _new_root(scratch_dir)
+    full = Extracts.from_dir(spark, source, "csv")
+    # An orphan: the made-up line points at an account the chart lacks.
+    bad_line = full.ledger.filter("seq = 2").withColumn("HID", F.lit("999999")).withColumn("seq", F.lit(99).cast("bigint"))
+    dirty = full.with_lines(full.ledger.unionByName(bad_line), full.party_lines)
+    store = TableStore(spark, root)
+    with pytest.raises(ImportCheckError) as failure:
+        ImportJob(store, dirty, CONFIG, "strict-dirty", strict=True).run()
+    assert failure.value.counts == {"orphan_references": 1}
+    assert store.current() is None
+    ImportJob(store, full, CONFIG, "strict-clean", strict=True).run()
+    assert store.current() is not None
