@@ -15,7 +15,7 @@ HEADER_TRUE_VALUES = ("true", "True", "1")
 
 
 def _last_in_extract_order(df: DataFrame, key: str, values: list[Column]) -> DataFrame:
-    order = F.struct("src_file", "src_row")
+    order = F.struct("src_file", "src_block", "src_row")
     chosen = F.max_by(F.struct(*values), order).alias("_last")
     return df.groupBy(key).agg(chosen).select(F.col(key).alias("id"), "_last.*")
 

@@ -70,13 +70,19 @@ def _raw(spark: SparkSession, path: str, fmt: str) -> DataFrame:
 
 
 def _file_order(fmt: str) -> list[Column]:
-    """Columns that restore extract order: the file, then the row's place in it."""
+    """Columns that restore extract order: the file, the split inside it, the row in the split."""
     if fmt == "parquet":
+        block = F.lit(0).cast("bigint")
         position = F.col("_metadata.row_index")
     else:
-        # A CSV split starts at a byte offset; ids grow within a split.
-        position = F.col("_metadata.file_block_start") * F.lit(1 << 33) + F.monotonically_increasing_id()
-    return [F.col("_metadata.file_path").alias("src_file"), position.cast("bigint").alias("src_row")]
+        # A CSV split starts at a byte offset; generated ids grow within a split.
+        block = F.col("_metadata.file_block_start")
+        position = F.monotonically_increasing_id()
+    return [
+        F.col("_metadata.file_path").alias("src_file"),
+        block.cast("bigint").alias("src_block"),
+        position.cast("bigint").alias("src_row"),
+    ]
 
 
 def read_extract(
@@ -91,7 +97,7 @@ def read_extract(
     """Read one extract by column name as text.
 
     Line extracts keep their ``seq`` (position in the extract). With
-    ``with_order`` the scan adds ``src_file`` and ``src_row`` so that
+    ``with_order`` the scan adds ``src_file``, ``src_block`` and ``src_row`` so that
     "last row wins" rules can be applied to master extracts.
     """
     raw = _raw(spark, path, fmt)
