@@ -37,7 +37,6 @@ from ledgerlake.operators.ids import sequential_ids
 
 KEY = ["HYEAR", "HDBK", "HDOCNO"]
 LEDGER, PARTY = 0, 1
-EXTRACT_NAMES = {LEDGER: "ledger", PARTY: "party"}
 # Columns that callers may attach to tested rows and that follow them into lines.
 CARRIED_COLUMNS = ("bucket",)
 

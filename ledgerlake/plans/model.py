@@ -12,7 +12,6 @@ from functools import cached_property
 from typing import Optional
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerlake.config import LedgerConfig
 from ledgerlake.operators import checks, dimensions, kpis, lines, reports
@@ -185,7 +184,3 @@ def build_model(extracts: Extracts, config: LedgerConfig | None = None) -> Model
     """Lazily build the whole ledger model from the five extracts."""
     return Model(extracts, config or LedgerConfig())
 
-
-def kept_years(df: DataFrame) -> DataFrame:
-    """Distinct fiscal years of a frame with a period_id column."""
-    return df.select(F.floor(F.col("period_id") / 100).cast("int").alias("period_year")).distinct()

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerlake import Extracts, LedgerConfig, build_model
+from ledgerlake.operators.enrich import HISTORY_COLUMNS
 from tests import golden
 
 
@@ -41,6 +42,12 @@ def test_kpis(model):
     assert ids == list(range(1, 43))
 
 
+def test_report_columns(model):
+    assert model.history_report.columns == HISTORY_COLUMNS
+    assert model.cost_report.columns == HISTORY_COLUMNS + ["amount_cost", "amount_revenue"]
+    assert model.party_report.columns == HISTORY_COLUMNS
+
+
 def test_report_row_counts(model):
     counts = {
         "history": model.history_report.count(),
