@@ -34,6 +34,10 @@ def _rows(df):
     return Counter(tuple(r) for r in df.collect())
 
 
+def _kpi_values(df):
+    return _rows(df.select("kpi_id", "period_id", "value"))
+
+
 def _new_root(scratch_dir):
     return os.path.join(scratch_dir, "store-" + uuid.uuid4().hex[:8])
 
@@ -99,7 +103,9 @@ def test_year_replacement(spark, source, scratch_dir):
     ImportJob(store, base, CONFIG, "base").run()
     replace_years(spark, root, batch, (2023,), CONFIG, "batch-1")
     merged = _rows(stored_account_totals(spark, root))
-    assert merged == _rows(account_totals(build_model(full, CONFIG).lines))
+    full_model = build_model(full, CONFIG)
+    assert merged == _rows(account_totals(full_model.lines))
+    assert _kpi_values(stored_table(spark, root, "kpidata")) == _kpi_values(full_model.kpidata)
     manifest = store.current()
     replace_years(spark, root, batch, (2023,), CONFIG, "batch-1")
     assert store.current() == manifest  # a repeat changes nothing
