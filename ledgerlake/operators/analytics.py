@@ -361,18 +361,37 @@ def unknown_journal_documents(document_headers: DataFrame, lines: DataFrame, jou
     )
 
 
+def repeated_rows(scan: DataFrame) -> DataFrame:
+    """Groups of two or more rows equal in every text field (seq and export time ignored).
+
+    Two steps keep the shuffle small: rows are first grouped by two
+    independent hashes of their fields, so only 12 bytes per row move; then
+    the rows of hash groups with repeats are grouped again by the exact
+    fields, so a hash collision can never merge different rows.
+    """
+    fields = [c for c in scan.columns if c not in ("seq", "exported_at")]
+    keyed = scan.select("seq", *fields).withColumns(
+        {"_h1": F.xxhash64(*[F.col(c) for c in fields]), "_h2": F.hash(*[F.col(c) for c in fields])}
+    )
+    candidates = (
+        keyed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h1", "_h2")
+    )
+    return (
+        keyed.join(candidates, ["_h1", "_h2"], "left_semi")
+        .groupBy(*fields)
+        .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).cast("bigint").alias("occurrences"))
+        .filter(F.col("occurrences") > 1)
+        .select("first_seq", "occurrences")
+    )
+
+
 def repeated_lines(ledger_scan: DataFrame, party_scan: DataFrame) -> DataFrame:
-    """Groups of rows equal in every text field (seq and export time ignored)."""
-    parts = []
-    for name, scan in (("ledger", ledger_scan), ("party", party_scan)):
-        fields = [c for c in scan.columns if c not in ("seq", "exported_at")]
-        parts.append(
-            scan.groupBy(*fields)
-            .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).cast("bigint").alias("occurrences"))
-            .filter(F.col("occurrences") > 1)
-            .select(F.lit(name).alias("extract"), "first_seq", "occurrences")
-        )
-    return parts[0].unionByName(parts[1])
+    """Rows exported more than once, per line extract."""
+    return (
+        repeated_rows(ledger_scan)
+        .select(F.lit("ledger").alias("extract"), "first_seq", "occurrences")
+        .unionByName(repeated_rows(party_scan).select(F.lit("party").alias("extract"), "first_seq", "occurrences"))
+    )
 
 
 def late_lines(lines: DataFrame, max_days: int = 30) -> DataFrame:
