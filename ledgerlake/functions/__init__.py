@@ -17,6 +17,7 @@ from ledgerlake.functions.ledger import (
     account_filter,
     fiscal_period,
     label,
+    match_status,
     month_end,
     period_columns,
     period_quarter,
@@ -37,6 +38,7 @@ __all__ = [
     "account_filter",
     "fiscal_period",
     "label",
+    "match_status",
     "month_end",
     "period_columns",
     "period_quarter",

@@ -7,6 +7,8 @@ from typing import Union
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.text import parse_int
+
 Predicate = Union[Column, str]
 
 MONEY = "decimal(15,2)"
@@ -32,6 +34,15 @@ def split_amount(amount: Column) -> tuple[Column, Column]:
     return debit, credit
 
 
+def match_status(status: Column, match_no: Column) -> tuple[Column, Column]:
+    """(tallied, tally_number): 'T' marks a matched line; the match number as an integer.
+
+    The two are independent: a line may carry a number without being matched.
+    ``match_no`` must already be validated ('' or a 32-bit number).
+    """
+    return (status == "T"), parse_int(match_no)
+
+
 def period_quarter(period_id: Column) -> Column:
     """Quarter number ``year * 10 + month div 4 + 1``.
 

@@ -31,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.ledger import fiscal_period, split_amount
+from ledgerlake.functions.ledger import fiscal_period, match_status, split_amount
 from ledgerlake.functions.text import is_amount, is_date, is_int32, parse_amount, parse_date, parse_int
 from ledgerlake.operators.ids import sequential_ids
 
@@ -50,6 +50,7 @@ def _checked_rows(raw: DataFrame, origin: int, remark: str, excluded_years: tupl
     """
     exported = F.col("exported_at") if "exported_at" in raw.columns else F.lit(None).cast("timestamp")
     party_ref: Column = F.col("HCUSSUP") if origin == LEDGER else F.lit(None).cast("string")
+    tallied, tally_number = match_status(F.col("HSTATUS"), F.col("HMATCHNO"))
     tested = raw.select(
         F.lit(origin).alias("origin"),
         F.col("seq"),
@@ -63,15 +64,14 @@ def _checked_rows(raw: DataFrame, origin: int, remark: str, excluded_years: tupl
         F.col("HID").alias("line_ref"),
         party_ref.alias("party_ref"),
         parse_amount(F.col("HAMOUNT")).alias("amount"),
-        (F.col("HSTATUS") == "T").alias("tallied"),
-        parse_int(F.col("HMATCHNO")).alias("tally_number"),
+        tallied.alias("tallied"),
+        tally_number.alias("tally_number"),
         is_int32(F.col("HYEAR")).alias("ok_year"),
         is_amount(F.col("HAMOUNT")).alias("ok_amount"),
         ((F.col("HMATCHNO") == "") | is_int32(F.col("HMATCHNO"))).alias("ok_match"),
         (is_int32(F.col("HMONTH")) & is_int32(F.col("HDOCNO")) & is_date(F.col("HDOCDATE"))).alias("ok_header"),
     )
-    if excluded_years:
-        tested = tested.filter(~(F.col("ok_year") & F.col("year").isin(*excluded_years)))
+    tested = exclude_years(tested, excluded_years)
     pass3 = F.col("ok_year") & F.col("ok_amount") & F.col("ok_match")
     reason = (
         F.when(~F.col("ok_year"), "year")
@@ -100,6 +100,13 @@ def spread(raw: DataFrame) -> DataFrame:
     return raw.repartition(parallelism)
 
 
+def exclude_years(rows: DataFrame, years: tuple[int, ...]) -> DataFrame:
+    """Drop rows whose year is a valid number listed in ``years``; invalid years stay."""
+    if not years:
+        return rows
+    return rows.filter(~(F.col("ok_year") & F.col("year").isin(*years)))
+
+
 def checked_rows(ledger: DataFrame, party_lines: DataFrame, excluded_years: tuple[int, ...]) -> DataFrame:
     """Both line extracts as one frame of tested rows, ``origin`` 0 (ledger) or 1 (party)."""
     return _checked_rows(spread(ledger), LEDGER, "HREM", excluded_years).unionByName(
