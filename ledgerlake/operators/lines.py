@@ -114,6 +114,15 @@ def checked_rows(ledger: DataFrame, party_lines: DataFrame, excluded_years: tupl
     )
 
 
+def openers_of_decided(decided: DataFrame) -> DataFrame:
+    """The openers again, read off already-decided rows (each opener row carries its header)."""
+    opener = (F.col("origin") == LEDGER) & (F.col("seq") == F.col("opener_seq"))
+    return decided.filter(opener).select(
+        *KEY, "opener_seq", "period_id", F.col("doc_number").alias("number"), F.col("doc_dt").alias("dt"),
+        "description", "opener_exported_at",
+    )
+
+
 def openers(rows: DataFrame) -> DataFrame:
     """One row per ledger document key with the header of its opener.
 
@@ -214,28 +223,40 @@ def match_documents(rows: DataFrame, opener_rows: DataFrame) -> LineSet:
     return LineSet(decided)
 
 
-def _document_rows(lines: DataFrame) -> DataFrame:
-    """One row per document: the line that opened it.
+def _document_rows(opener_rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per document: ledger documents from their openers, then party-opened ones.
 
-    A ledger document's opener is itself a kept ledger line, and a party line
-    without a ledger document opens its own, so documents follow from lines.
+    Every opener is a kept ledger line, so ledger documents come straight
+    from the opener aggregate; only party lines can open a document of
+    their own, so only the party branch of the lines is read for them.
     """
-    opener = (F.col("origin") == F.col("doc_origin")) & (F.col("seq") == F.col("doc_seq"))
-    return lines.filter(opener).select("doc_origin", "doc_seq", "journal_id", "period_id", "number", "dt", "description")
+    ledger_docs = opener_rows.select(
+        F.lit(LEDGER).alias("doc_origin"),
+        F.col("opener_seq").alias("doc_seq"),
+        F.col("HDBK").alias("journal_id"),
+        "period_id",
+        "number",
+        "dt",
+        "description",
+    )
+    own_docs = lines.filter((F.col("origin") == PARTY) & (F.col("doc_origin") == PARTY)).select(
+        "doc_origin", "doc_seq", "journal_id", "period_id", "number", "dt", "description"
+    )
+    return ledger_docs.unionByName(own_docs)
 
 
-def document_headers(lines: DataFrame) -> DataFrame:
+def document_headers(opener_rows: DataFrame, lines: DataFrame) -> DataFrame:
     """Documents without ids: origin, opening seq and header fields."""
-    return _document_rows(lines)
+    return _document_rows(opener_rows, lines)
 
 
-def documents(lines: DataFrame) -> DataFrame:
+def documents(opener_rows: DataFrame, lines: DataFrame) -> DataFrame:
     """The document table: ledger documents, then one per party line opening its own.
 
     Ledger documents are numbered by their opener's ``seq`` and party
     documents after them by the party line's ``seq``.
     """
-    numbered = sequential_ids(_document_rows(lines), "doc_origin", "doc_seq", "id")
+    numbered = sequential_ids(_document_rows(opener_rows, lines), "doc_origin", "doc_seq", "id")
     return numbered.select(
         "id",
         "period_id",

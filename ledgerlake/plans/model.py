@@ -47,12 +47,14 @@ class Model:
 
     @cached_property
     def openers(self) -> DataFrame:
+        if self.decided_rows is not None:
+            return lines.openers_of_decided(self.decided_rows)
         return lines.openers(self.checked_rows)
 
     @property
     def document_headers(self) -> DataFrame:
         """Documents without ids: period_id, journal_id, number, dt per document."""
-        return lines.document_headers(self.lines)
+        return lines.document_headers(self.openers, self.lines)
 
     @cached_property
     def line_set(self) -> lines.LineSet:
@@ -79,7 +81,7 @@ class Model:
 
     @cached_property
     def documents(self) -> DataFrame:
-        return lines.documents(self.lines)
+        return lines.documents(self.openers, self.lines)
 
     @cached_property
     def numbered_lines(self) -> DataFrame:
