@@ -34,16 +34,24 @@ HISTORY_COLUMNS = (
 )
 
 
+def _account_lookup(account_table: DataFrame, n: int) -> DataFrame:
+    """The account list as (id, name, category), aliased per use.
+
+    Every lookup has the same shape, so Spark builds one broadcast of the
+    account list and reuses it for the account and its three classes.
+    """
+    return account_table.select("id", "name", "category").alias(f"acc{n}")
+
+
 def with_account(df: DataFrame, account_table: DataFrame) -> DataFrame:
     """Add account name, label and category by exact id; NULL for unknown ids."""
-    acc = account_table.select(
-        F.col("id").alias("account_id"),
-        F.col("name").alias("account_name"),
-        F.col("category").alias("account_category"),
-    )
-    return df.join(acc, "account_id", "left").withColumn(
-        "account_label", label(F.col("account_id"), F.col("account_name"))
-    )
+    acc = _account_lookup(account_table, 0)
+    joined = df.join(acc, df["account_id"] == F.col("acc0.id"), "left")
+    return joined.select(
+        df["*"],
+        F.col("acc0.name").alias("account_name"),
+        F.col("acc0.category").alias("account_category"),
+    ).withColumn("account_label", label(F.col("account_id"), F.col("account_name")))
 
 
 def with_account_classes(df: DataFrame, account_table: DataFrame) -> DataFrame:
@@ -55,21 +63,16 @@ def with_account_classes(df: DataFrame, account_table: DataFrame) -> DataFrame:
     out = df
     for n in CLASS_LEVELS:
         code = f"account_class{n}"
-        cls = account_table.select(
-            F.col("id").alias(code),
-            F.col("name").alias(f"_class{n}_name"),
-            F.lit(True).alias(f"_class{n}_hit"),
+        out = out.withColumn(code, F.substring(F.col("account_id"), 1, n))
+        cls = _account_lookup(account_table, n)
+        joined = out.join(cls, out[code] == F.col(f"acc{n}.id"), "left")
+        hit = F.col(f"acc{n}.id").isNotNull()
+        name = F.col(f"acc{n}.name")
+        out = joined.select(
+            out["*"],
+            F.when(hit, F.coalesce(name, F.lit(""))).otherwise("").alias(f"{code}_name"),
+            F.when(hit, F.coalesce(label(out[code], name), F.lit(""))).otherwise("").alias(f"{code}_label"),
         )
-        out = out.withColumn(code, F.substring(F.col("account_id"), 1, n)).join(cls, code, "left")
-        hit = F.coalesce(F.col(f"_class{n}_hit"), F.lit(False))
-        out = out.withColumns(
-            {
-                f"{code}_name": F.when(hit, F.coalesce(F.col(f"_class{n}_name"), F.lit(""))).otherwise(""),
-                f"{code}_label": F.when(
-                    hit, F.coalesce(label(F.col(code), F.col(f"_class{n}_name")), F.lit(""))
-                ).otherwise(""),
-            }
-        ).drop(f"_class{n}_name", f"_class{n}_hit")
     return out
 
 
