@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 from typing import Optional
 
 import numpy as np
@@ -29,66 +30,99 @@ from ledgerlake.llm.workspace import Workspace
 
 #: Bins of the grid on which combinations of lengths are enumerated.
 GRID = 256
-#: Distinct words whose ids a task remembers before it starts anew.
-REMEMBERED = 1 << 20
+#: Distinct words whose ids a task remembers; beyond that, it forgets those it met only once.
+REMEMBERED = 1 << 21
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, task int, turn long"
 RUNS = "length long, first long, last long, sequence long, each long, at long"
 
 
+_ALPHANUMERIC = np.zeros(256, dtype=bool)
+_ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x61, 0x7B)]] = True
+_SIGN = ~_ALPHANUMERIC & ~spans.BLANKS & (np.arange(256) > 0x20) & (np.arange(256) < 0x7F)
+
+
 class WordIds:
     """Token ids of words, tokenized once each.
 
     The tokenizers this serves never join text across white space, so a text's
-    ids are those of its words in a row.
+    ids are those of its words in a row. Most also split letters from the signs
+    after them and ignore case; then ``word,`` and ``Word.`` share the ids of ``word``.
     """
 
     def __init__(self, path: str, end_id: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.path, self.end_id = path, end_id
         self.tokenizer = Tokenizer.from_file(path)
-        self.clear()
-
-    def clear(self) -> None:
+        self.markers = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        whole, parts = self._ids(["Word,", "Été.-"]), self._ids(["word", ",", "été", ".-"])
+        self.splits = whole == [parts[0] + parts[1], parts[2] + parts[3]]
         self.keys = np.zeros(0, dtype=np.uint64)
         self.places = np.zeros(0, dtype=np.int64)
         # Word 0 stands for the end of a document.
         self.starts, self.sizes = np.zeros(1, dtype=np.int64), np.ones(1, dtype=np.int64)
-        self.ids = np.array([self.end_id], dtype=np.uint32)
-
-    def places_of(self, part: spans.Slice, found: spans.Words) -> np.ndarray:
+        self.ids, self.again = np.array([end_id], dtype=np.uint32), np.ones(1, dtype=bool)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _forget(self) -> None:
+        """Drop the words that were met in one slice only."""
+        kept = np.flatnonzero(self.again)
+        stay = self.again[self.places]
+        self.keys, self.places = self.keys[stay], (np.cumsum(self.again) - 1)[self.places[stay]]
+        sizes = self.sizes[kept]
+        starts = np.cumsum(sizes) - sizes
+        self.ids = self.ids[np.repeat(self.starts[kept] - starts, sizes) + np.arange(sizes.sum())]
+        self.starts, self.sizes = starts, sizes
+        self.again = np.zeros(len(kept), dtype=bool)
+        self.again[0] = True
+
+    def _parted(self, part: spans.Slice) -> tuple[spans.Slice, spans.Words]:
+        """The text to tokenize and its words, parted where a sign follows a letter or digit."""
+        found = spans.words(part)
+        if not self.splits or any(m in part.data.tobytes() for m in self.markers):
+            return part, found
+        data = spans.LOWER[part.data]
+        plain = _ALPHANUMERIC[data]
+        # Two-byte letters of Latin-1, which are all letters but the signs for times and divided by.
+        plain[1:] |= (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+        cuts = np.flatnonzero(plain[:-1] & _SIGN[data[1:]]) + 1
+        cuts = cuts[~np.isin(cuts, part.bounds)]
+        starts, ends = np.sort(np.r_[found.starts, cuts]), np.sort(np.r_[found.ends, cuts])
+        return part._replace(data=data), spans.Words(starts, ends, np.searchsorted(starts, part.bounds))
+
+    def _places_of(self, part: spans.Slice, found: spans.Words) -> np.ndarray:
         """The place of each word in ``starts`` and ``sizes``."""
         keys = spans.hash_ranges(part.data, found.starts, found.ends)
         distinct, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
         if len(self.keys) > REMEMBERED:
-            self.clear()
+            self._forget()
         at = np.searchsorted(self.keys, distinct)
         known = np.zeros(len(distinct), dtype=bool)
-        known[at < len(self.keys)] = self.keys[at[at < len(self.keys)]] == distinct[at < len(self.keys)]
+        within = at < len(self.keys)
+        known[within] = self.keys[at[within]] == distinct[within]
+        self.again[self.places[at[known]]] = True
         new = np.flatnonzero(~known)
         if len(new):
             text = part.data.tobytes()
             chosen = first[new]
-            encoded = self.tokenizer.encode_batch_fast(
-                [text[a:b].decode("utf-8", "replace") for a, b in zip(found.starts[chosen], found.ends[chosen])],
-                add_special_tokens=False,
-            )
-            ids = [e.ids for e in encoded]
+            ids = self._ids([text[a:b].decode("utf-8", "replace") for a, b in zip(found.starts[chosen], found.ends[chosen])])
             sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
             ends = len(self.ids) + np.cumsum(sizes)
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.uint32, int(sizes.sum()))])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))])
             self.keys = np.insert(self.keys, at[new], distinct[new])
             self.places = np.insert(self.places, at[new], len(self.starts) + np.arange(len(new)))
             self.starts = np.concatenate([self.starts, ends - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
+            self.again = np.concatenate([self.again, np.zeros(len(new), dtype=bool)])
         return self.places[np.searchsorted(self.keys, distinct)][inverse]
 
     def encode(self, part: spans.Slice) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rows, each closed by the end id, and the range of them for each row."""
-        found = spans.words(part)
-        words = np.insert(self.places_of(part, found), found.bounds[1:], 0)
+        part, found = self._parted(part)
+        words = np.insert(self._places_of(part, found), found.bounds[1:], 0)
         sizes = self.sizes[words]
         before = np.r_[0, np.cumsum(sizes)]
         ids = self.ids[np.repeat(self.starts[words] - before[:-1], sizes) + np.arange(before[-1])]

@@ -22,6 +22,27 @@ def texts():
     return rows + [" ".join(rng.choice(parts) for _ in range(5000))]
 
 
+def test_ids_of_slices():
+    """Word by word, with a small memory, as when whole texts are tokenized."""
+    import pyarrow as pa
+
+    from ledgerlake.llm import packing, spans
+
+    rng = random.Random(9)
+    tokenizer = Tokenizer.from_file(PATH)
+    parts = ["é.", "×.", "÷,", "€.", "a'S", "a's!", "A.\u0301b", "x=\u0338", "Ü-Ü", "9,9", "ñ", "A\x7f.", "q\x1c.", "ﬁ.", "中.", "Don'T"]
+    encoder = packing.WordIds(PATH, 1)
+    assert encoder.splits
+    packing.REMEMBERED, before = 5, packing.REMEMBERED
+    for _ in range(40):
+        rows = ["".join(rng.choice(parts) + rng.choice(["", "", " "]) for _ in range(rng.randint(0, 9))) for _ in range(20)]
+        for part in spans.slices(pa.array(rows)):
+            ids, bounds = encoder.encode(part)
+            for i, row in enumerate(rows):
+                assert ids[bounds[i]: bounds[i + 1]].tolist() == tokenizer.encode(row, add_special_tokens=False).ids + [1], repr(row)
+    packing.REMEMBERED = before
+
+
 def test_round_trip(spark):
     rows = texts()
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(rows)], "doc_id long, text string, start int")
