@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.workspace import Workspace
 
 #: Buckets of each of the three kinds: terms by two hashes, and pairs.
-BUCKETS = 1 << 17
+BUCKET_BITS = 17
+BUCKETS = 1 << BUCKET_BITS
 #: Trusted documents that the target distribution is taken from, at most.
 TRUSTED_DOCUMENTS = 20_000
 #: Counts added to each bucket; keeps rarely used buckets from deciding.
@@ -57,11 +58,16 @@ def repeated_words(words: Column) -> Column:
     mask = (1 << _POSITION_BITS) - 1
 
     def marked(grams: Column, order: Column) -> Column:
-        gram = lambda i: F.get(grams, F.get(order, i).bitwiseAND(F.lit(mask)).cast("int"))
-        again = lambda x, i: F.coalesce((gram(i) == gram(i - 1)) | (gram(i) == gram(i + 1)), gram(i) == gram(i - 1), gram(i) == gram(i + 1), F.lit(False))
-        at = F.sort_array(F.transform(F.filter(order, again), lambda x: x.bitwiseAND(F.lit(mask))))
+        place = lambda x: x.bitwiseAND(F.lit(mask)).cast("int")
+        alike = F.zip_with(
+            order,
+            F.slice(order, 2, F.size(order)),
+            lambda x, y: F.when(F.shiftright(x.bitwiseXOR(y), _POSITION_BITS) == 0, F.array(place(x), place(y))),
+        )
+        same = F.filter(alike, lambda p: p.isNotNull() & (F.get(grams, p[0]) == F.get(grams, p[1])))
+        at = F.sort_array(F.array_distinct(F.flatten(same)))
         start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end"))
-        step = lambda s, p: F.struct((s["n"] + p + 3 - F.greatest(s["end"], p)).alias("n"), (p + 3).alias("end"))
+        step = lambda s, p: F.struct((s["n"] + p + 3 - F.greatest(s["end"], p)).alias("n"), (p + 3).cast("long").alias("end"))
         return F.aggregate(at, start, step, lambda s: s["n"])
 
     def of(hashes: Column) -> Column:
@@ -101,22 +107,20 @@ def term_hashes(text: Column) -> Column:
     return F.transform(terms, lambda t: F.xxhash64(t))
 
 
-def _bucket(value: Column, kind: int) -> Column:
-    return (F.pmod(value, F.lit(BUCKETS)) + kind * BUCKETS).cast("int")
-
-
 def _first(term: Column) -> Column:
-    return _bucket(term, 0)
+    """Bucket by the leading bits of a hash."""
+    return F.shiftrightunsigned(term, 64 - BUCKET_BITS)
 
 
 def _second(term: Column) -> Column:
-    return _bucket(F.shiftrightunsigned(term, 32), 1)
+    """Bucket by the trailing bits of a hash, in the second range."""
+    return term.bitwiseAND(F.lit(BUCKETS - 1)).bitwiseOR(F.lit(BUCKETS))
 
 
 def pair_buckets(terms: Column) -> Column:
     """Buckets of neighbouring terms."""
     n = F.greatest(F.size(terms) - 1, F.lit(0))
-    return F.zip_with(F.slice(terms, 1, n), F.slice(terms, 2, n), lambda a, b: _bucket(F.xxhash64(a, b), 2))
+    return F.zip_with(F.slice(terms, 1, n), F.slice(terms, 2, n), lambda a, b: _first(a.bitwiseXOR(F.shiftleft(b, 23))) + 2 * BUCKETS)
 
 
 def buckets(text: Column) -> Column:
@@ -129,8 +133,8 @@ def scores(text: Column, ratios: Column) -> Column:
     """Mean ratio of the n-grams of a text, and the share of its terms that trusted documents avoid."""
 
     def of(terms: Column) -> Column:
-        each = F.transform(terms, lambda t: F.greatest(F.get(ratios, _first(t)), F.get(ratios, _second(t))))
-        pairs = F.aggregate(pair_buckets(terms), F.lit(0.0), lambda s, b: s + F.get(ratios, b))
+        each = F.transform(terms, lambda t: F.greatest(F.get(ratios, _first(t).cast("int")), F.get(ratios, _second(t).cast("int"))))
+        pairs = F.aggregate(pair_buckets(terms), F.lit(0.0), lambda s, b: s + F.get(ratios, b.cast("int")))
         start = F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("avoided"))
         step = lambda s, r: F.struct((s["sum"] + r).alias("sum"), (s["avoided"] + (r < AVOIDED).cast("int")).alias("avoided"))
         n = F.greatest(F.size(terms), F.lit(1))
@@ -156,7 +160,7 @@ def likelihood_ratios(spark: SparkSession, space: Workspace, documents: DataFram
     share = F.col("target_total") / F.greatest(F.col("n_total"), F.lit(1))
     ratio = F.log((F.coalesce("target", F.lit(0)) + PRIOR) / (F.coalesce("n", F.lit(0)) * share + PRIOR))
     row = totals.first()
-    every = spark.range(3 * BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left")
+    every = spark.range(3 * BUCKETS).select(F.col("id").alias("bucket")).join(counts, "bucket", "left")
     every = every.withColumn("n_total", F.lit(row["n"] or 0)).withColumn("target_total", F.lit(row["target"] or 0))
     pairs = F.array_sort(F.collect_list(F.struct("bucket", ratio.alias("ratio"))))
     return space.keep(every.agg(F.transform(pairs, lambda p: p["ratio"]).alias("ratios")))
