@@ -99,11 +99,11 @@ def safe_ratio(numerator: Column, denominator: Column, factor: int = 1) -> Colum
     """``factor * numerator / denominator`` rounded to four decimals.
 
     NULL when either side is NULL or the denominator is zero. Operands are
-    narrowed to decimal(20,4) first so the quotient keeps 14 or more
-    decimals before the final rounding.
+    brought to the KPI type first, so the quotient keeps 11 or more decimals
+    before the final rounding.
     """
-    n = numerator.cast("decimal(20,4)")
-    d = denominator.cast("decimal(20,4)")
+    n = numerator.cast(KPI_VALUE)
+    d = denominator.cast(KPI_VALUE)
     if factor != 1:
         n = n * F.lit(factor).cast("decimal(4,0)")
     return F.when(d != 0, round_half_up_4(n / d))

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 INT32_MIN = -2147483648
 INT32_MAX = 2147483647
+MAX_YEAR = 21474835
 
 # A number: optional minus and ASCII digits.
-_NUMBER_PATTERN = r"^-?[0-9]+$"
+_NUMBER_PATTERN = r"^-?[0-9]+\z"
 # An amount: optional minus, digits, optional '.' and fraction digits.
-_AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+_AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Amounts must stay below 10^13, i.e. at most 13 significant integer digits.
 _AMOUNT_INT_DIGITS = 13
 # A date: four-digit year, month and day of one or two digits.
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def as_text(name: str) -> Column:
@@ -36,6 +37,11 @@ def is_int32(c: Column) -> Column:
     return F.coalesce(c.rlike(_NUMBER_PATTERN) & c.try_cast("int").isNotNull(), F.lit(False))
 
 
+def is_year(c: Column) -> Column:
+    """True when the text is an integer that can form a period ``year * 100 + month`` of 32 bits."""
+    return F.coalesce(is_int32(c) & c.try_cast("int").between(-MAX_YEAR, MAX_YEAR), F.lit(False))
+
+
 def parse_int(c: Column) -> Column:
     """The integer value of text accepted by :func:`is_int32`, else NULL."""
     return F.when(c.rlike(_NUMBER_PATTERN), c.try_cast("int"))

@@ -104,7 +104,11 @@ def history_report(
         "account_id", "party_id", "debit", "credit", "tallied", "tally_number", *carry,
     )
     enriched = with_account_classes(with_account(base.join(jrn, "journal_id", "left"), account_table), account_table)
-    enriched = enriched.join(prt, "party_id", "left")
+    # Most lines have no party; a key of their own keeps them from meeting in one task.
+    place = F.pmod(F.xxhash64("period_id", "journal_id", "number", "account_id", "debit", "credit"), F.lit(4096))
+    party_key = F.coalesce(F.col("party_id"), F.concat(F.lit("\0"), place.cast("string")))
+    prt = prt.withColumnRenamed("party_id", "party_key")
+    enriched = enriched.withColumn("party_key", party_key).join(prt, "party_key", "left")
     return enriched.select(
         *period_columns("period_id"),
         "journal_id",

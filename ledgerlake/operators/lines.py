@@ -18,8 +18,9 @@ first three tests only.
 
 Plan shape: openers are one grouped aggregate over the ledger rows (combined
 map-side, so a document with millions of lines never lands in one task);
-every line then meets its opener through one equi-join on the key, which
-adaptive execution splits when a key is skewed. The lines carry their
+every line then meets its opener through one equi-join on the key. As the
+openers come from an aggregate, adaptive execution doesn't split that join: all
+lines of one document meet in one task. The lines carry their
 document header from that join, so reports need no second join against the
 document table.
 """
@@ -32,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.ledger import fiscal_period, match_status, split_amount
-from ledgerlake.functions.text import is_amount, is_date, is_int32, parse_amount, parse_date, parse_int
+from ledgerlake.functions.text import is_amount, is_date, is_int32, is_year, parse_amount, parse_date, parse_int
 from ledgerlake.operators.ids import sequential_ids
 
 KEY = ["HYEAR", "HDBK", "HDOCNO"]
@@ -40,6 +41,9 @@ LEDGER, PARTY = 0, 1
 # Columns that callers may attach to tested rows and that follow them into lines.
 CARRIED_COLUMNS = ("bucket",)
 
+# Session setting: partitions over which line extracts are validated.
+INPUT_PARTITIONS = "spark.ledgerlake.inputPartitions"
+
 
 def _checked_rows(raw: DataFrame, origin: int, remark: str, excluded_years: tuple[int, ...]) -> DataFrame:
     """Tag each row with its parsed fields and test results; drop excluded years.
@@ -66,7 +70,7 @@ def _checked_rows(raw: DataFrame, origin: int, remark: str, excluded_years: tupl
         parse_amount(F.col("HAMOUNT")).alias("amount"),
         tallied.alias("tallied"),
         tally_number.alias("tally_number"),
-        is_int32(F.col("HYEAR")).alias("ok_year"),
+        is_year(F.col("HYEAR")).alias("ok_year"),
         is_amount(F.col("HAMOUNT")).alias("ok_amount"),
         ((F.col("HMATCHNO") == "") | is_int32(F.col("HMATCHNO"))).alias("ok_match"),
         (is_int32(F.col("HMONTH")) & is_int32(F.col("HDOCNO")) & is_date(F.col("HDOCDATE"))).alias("ok_header"),
@@ -88,16 +92,14 @@ def _checked_rows(raw: DataFrame, origin: int, remark: str, excluded_years: tupl
 
 
 def spread(raw: DataFrame) -> DataFrame:
-    """Spread a scan over the session's cores when it has fewer input splits.
+    """Spread a scan over as many partitions as the session setting ``INPUT_PARTITIONS`` says.
 
-    Validation parses every field with regular expressions, so it should run
-    on all cores. A large extract already scans as many splits; only a small
-    one (a few row groups) pays for this round-robin shuffle.
+    Validation parses every field with regular expressions. An extract of few row
+    groups would run it in as few tasks; who imports such extracts can set the
+    number of cores here. Without the setting, the scan is left as it is.
     """
-    parallelism = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.isStreaming or raw.rdd.getNumPartitions() >= parallelism:
-        return raw
-    return raw.repartition(parallelism)
+    wanted = None if raw.isStreaming else raw.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return raw.repartition(int(wanted)) if wanted else raw
 
 
 def exclude_years(rows: DataFrame, years: tuple[int, ...]) -> DataFrame:

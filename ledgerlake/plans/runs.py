@@ -3,7 +3,8 @@
 Each function takes a SparkSession and the folder holding the five extracts
 (``journal_extract``, ``account_extract``, ``party_extract``,
 ``ledger_extract``, ``party_line_extract``, as Parquet) and returns a lazy
-DataFrame. They all use :data:`STANDARD_CONFIG`: fiscal year 2020 left out
+DataFrame. Runs named after a model table, the quarantine and the KPI runs also
+write their table and return it as stored. They all use :data:`STANDARD_CONFIG`: fiscal year 2020 left out
 of the import, costs on class 6 and revenue on class 7, and the default
 account ranges of every KPI.
 """
@@ -17,6 +18,7 @@ from ledgerlake.operators import analytics
 from ledgerlake.operators.kpis import kpi_period_matrix as _matrix
 from ledgerlake.operators.kpis import kpi_rows
 from ledgerlake.plans.model import Model, build_model
+from ledgerlake.plans.storage import TableStore, work_root
 from ledgerlake.sources.extracts import LEDGER_LINES, PARTY_LINES, Extracts, extract_path, scan_lines
 
 STANDARD_CONFIG = LedgerConfig(excluded_years=(2020,))
@@ -30,6 +32,13 @@ def standard_model(spark: SparkSession, source_dir: str, config: LedgerConfig =
     return build_model(Extracts.from_dir(spark, source_dir), config)
 
 
+def _stored(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` as the current contents of ``table`` in the work folder, and read it from there."""
+    store = TableStore(df.sparkSession, work_root(df.sparkSession, f"tables/{table}"))
+    manifest = store.commit({"tables": {table: store.write_table(df, table)}})
+    return store.read_table(manifest, table)
+
+
 # Scans and dimensions -------------------------------------------------------------------
 
 
@@ -42,22 +51,22 @@ def party_line_extract_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def journal_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return standard_model(spark, source_dir).journals
+    return _stored(standard_model(spark, source_dir).journals, "journal")
 
 
 def account_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return standard_model(spark, source_dir).accounts
+    return _stored(standard_model(spark, source_dir).accounts, "account")
 
 
 def party_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return standard_model(spark, source_dir).parties
+    return _stored(standard_model(spark, source_dir).parties, "party")
 
 
 # Model tables and checks ----------------------------------------------------------------
 
 
 def document_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return standard_model(spark, source_dir).document_table()
+    return _stored(standard_model(spark, source_dir).document_table(), "document")
 
 
 def history_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,7 +74,7 @@ def history_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantined_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return standard_model(spark, source_dir).quarantine
+    return _stored(standard_model(spark, source_dir).quarantine, "quarantine")
 
 
 def load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,13 +132,13 @@ def balance_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_calculation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return standard_model(spark, source_dir).kpidata
+    return _stored(standard_model(spark, source_dir).kpidata, "kpidata")
 
 
 def kpi_calculation_selected(spark: SparkSession, source_dir: str) -> DataFrame:
     """KPIs with turnover (revenue.sales) switched off: margins keep their rows, all NULL."""
     config = STANDARD_CONFIG.with_kpi("revenue.sales", enabled=False)
-    return standard_model(spark, source_dir, config).kpidata
+    return _stored(standard_model(spark, source_dir, config).kpidata, "kpidata_selected")
 
 
 def kpi_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,11 +28,14 @@ def work_root(spark: SparkSession, name: str) -> str:
     """A folder for ``name`` under the session's shared checkpoint folder.
 
     The folder comes from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder). When a session has neither (a local run), a new private folder is
-    made and set as the context's checkpoint folder.
+    folder). When a local session has neither, a new private folder is made and
+    set as the context's checkpoint folder. On a cluster the executors would each
+    write to their own disks there, so a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         import tempfile
 
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlake-"))

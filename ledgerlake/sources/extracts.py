@@ -158,7 +158,7 @@ def scan_lines(spark: SparkSession, path: str, layout: Layout, fmt: str = "parqu
 
 
 def load_counts(extracts: Extracts) -> DataFrame:
-    """Rows read per extract, counting repeats, excluded years and invalid rows."""
+    """Rows read per extract, counting repeats, excluded years and invalid rows; an empty extract has 0."""
     tagged = [
         (JOURNALS.table, extracts.journals),
         (ACCOUNTS.table, extracts.accounts),
@@ -166,8 +166,9 @@ def load_counts(extracts: Extracts) -> DataFrame:
         (LEDGER_LINES.table, extracts.ledger),
         (PARTY_LINES.table, extracts.party_lines),
     ]
-    parts = [df.select(F.lit(name).alias("extract")) for name, df in tagged]
+    rows = F.count(F.lit(1)).cast("bigint").alias("rows")
+    parts = [df.agg(rows).select(F.lit(name).alias("extract"), "rows") for name, df in tagged]
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)
-    return union.groupBy("extract").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    return union

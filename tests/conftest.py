@@ -27,3 +27,8 @@ def spark():
 @pytest.fixture(scope="session")
 def scratch_dir():
     return tempfile.mkdtemp(prefix="ledgerlake-work-")
+
+
+@pytest.fixture(scope="session")
+def small_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
