@@ -68,18 +68,18 @@ def link_quotations(spark: SparkSession, messages: DataFrame) -> DataFrame:
     links = quotes.join(originals, "key").where("parent_id < message_id").groupBy("message_id").agg(F.max("parent_id").alias("parent_id"))
     links = space.keep(links)
 
-    # Each round doubles how far a message looks up its line of parents.
-    places = space.keep(links.select("message_id", F.col("parent_id").alias("above"), F.lit(1).cast("long").alias("depth")))
-    moving = True
-    while moving:
-        higher = places.select(F.col("message_id").alias("above"), F.col("above").alias("next"), F.col("depth").alias("more"))
-        places = space.keep(
-            places.join(higher, "above", "left").select(
-                "message_id", F.coalesce("next", "above").alias("above"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")
-            )
-        )
-        moving = not places.where("moved").isEmpty()
-        places = places.drop("moved")
+    # Each round doubles how far a message looks up its line of parents; those that see its start are done.
+    answers = links.select(F.col("message_id").alias("above"), F.lit(True).alias("answers"))
+    reached = links.select("message_id", F.col("parent_id").alias("above"), F.lit(1).cast("long").alias("depth"))
+    reached = reached.join(answers, "above", "left").select("message_id", "above", "depth", F.col("answers").isNull().alias("done"))
+    reached = space.keep(reached)
+    places = reached.where("done")
+    while not (climbing := reached.where("not done")).isEmpty():
+        higher = places.union(climbing).toDF("above", "next", "more", "done")
+        reached = climbing.drop("done").join(higher, "above")
+        reached = space.keep(reached.select("message_id", F.col("next").alias("above"), (F.col("depth") + F.col("more")).alias("depth"), "done"))
+        places = places.union(reached.where("done"))
+    places = places.drop("done")
     found = space.keep(links.join(places, "message_id"))
     return texts.join(found, "message_id", "left").select(
         F.coalesce("above", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"), "message_id", "parent_id", "text"
