@@ -182,7 +182,10 @@ def find_personal_data(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     chosen = texts.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("doc_id", "text").alias("turn"), F.substring("text", 1, TRAINING_CHARS).alias("text"))
-    sample = [r.text for r in chosen.orderBy("turn").limit(TRAINING_DOCUMENTS).collect()]
+    # Each task sends its first rows to the driver, so these hold no text; the texts of the few chosen ones follow.
+    last = chosen.select("turn").orderBy("turn").limit(TRAINING_DOCUMENTS).agg(F.max("turn")).first()[0]
+    drawn = chosen.where(F.col("turn") <= F.lit(last).cast("long")).dropDuplicates(["turn"])
+    sample = [r.text for r in sorted(drawn.collect(), key=lambda r: r.turn)]
     model = spark.sparkContext.broadcast(learn(sample, [fixed_spans(t) for t in sample]))
     return texts.mapInArrow(_detect(model), RESULT)
 
