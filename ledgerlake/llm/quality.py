@@ -2,14 +2,15 @@
 
 Terms and pairs of neighbouring terms are hashed into a fixed number of buckets.
 Two multinomials over the buckets describe trusted documents and the corpus as a
-whole; a document counts once in each bucket. A document's score is the mean
+whole; a document counts once for each different n-gram. A document's score is the mean
 logarithm of their ratio over its n-grams, so it doesn't depend on its length:
 text as in trusted documents scores around 0, other text below. As a few abusive
 words hardly move the mean of a long text, the share of terms is judged too that
 the corpus uses and trusted documents all but avoid. Terms have two buckets each
 and go by the better one, so that a shared bucket doesn't count against them.
 
-Everything is built-in functions over one row at a time, or sums per bucket.
+Everything is built-in functions, with sums per bucket and per document that are
+mostly formed before a shuffle.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ LEAST_SCORE = -0.25
 #: A term is avoided if its ratio is below this; the share of such terms that a kept document may reach.
 AVOIDED = -1.5
 AVOIDED_SHARE = 0.001
+#: Step that logarithms are rounded to.
+UNIT = 1e-6
 
 WORD_GAP = r"[\x20\x09-\x0D]+"
 #: Terms of the multinomials: runs of letters, digits, or other signs.
@@ -49,15 +52,16 @@ def word_list(text: Column) -> Column:
     return F.filter(F.split(text, WORD_GAP), lambda w: w != "")
 
 
-def repeated_words(words: Column) -> Column:
-    """Words within windows of three that occur twice or more in ``words``.
+def repeated_words(grams: Column) -> Column:
+    """Words within windows of three that occur twice or more, from the hash of the window at each word.
 
-    Windows are sorted by a short hash with their position, so that equal ones are
+    Most texts repeat none, which a count of distinct windows tells. For the others,
+    windows are sorted by a short hash with their position, so that equal ones are
     neighbours, and neighbours are compared by their full hashes.
     """
     mask = (1 << _POSITION_BITS) - 1
 
-    def marked(grams: Column, order: Column) -> Column:
+    def marked(order: Column) -> Column:
         place = lambda x: x.bitwiseAND(F.lit(mask)).cast("int")
         alike = F.zip_with(
             order,
@@ -70,88 +74,106 @@ def repeated_words(words: Column) -> Column:
         step = lambda s, p: F.struct((s["n"] + p + 3 - F.greatest(s["end"], p)).alias("n"), (p + 3).cast("long").alias("end"))
         return F.aggregate(at, start, step, lambda s: s["n"])
 
-    def of(hashes: Column) -> Column:
-        places = F.sequence(F.lit(0), F.size(hashes) - 3)
-        grams = F.transform(places, lambda i: F.xxhash64(F.get(hashes, i), F.get(hashes, i + 1), F.get(hashes, i + 2)))
-        order = lambda g: F.sort_array(F.transform(g, lambda h, i: F.shiftleft(h, _POSITION_BITS).bitwiseOR(i.cast("long"))))
-        return let(grams, lambda g: let(order(g), lambda o: marked(g, o)))
-
-    return F.when(F.size(words) < 3, F.lit(0).cast("long")).otherwise(let(F.transform(words, lambda w: F.xxhash64(w)), of))
+    order = F.sort_array(F.transform(grams, lambda h, i: F.shiftleft(h, _POSITION_BITS).bitwiseOR(i.cast("long"))))
+    no_repeats = F.size(F.array_distinct(grams)) == F.size(grams)
+    return F.when(no_repeats, F.lit(0).cast("long")).otherwise(let(order, marked))
 
 
 def with_measures(documents: DataFrame) -> DataFrame:
     """Add the base measures of ``text`` and ``base_failed``."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    measures = let(
-        word_list(text),
-        lambda w: F.struct(
-            F.size(w).cast("long").alias("n_words"),
-            F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
-            repeated_words(w).alias("n_repeat_words"),
-        ),
-    )
-    measured = documents.select(
-        "doc_id",
-        "text",
-        measures.alias("m"),
-        F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+    # The last two windows are short; no other window has their hashes.
+    window = lambda h, i: F.xxhash64(h, F.get("hashes", i + 1), F.get("hashes", i + 2))
+    measured = (
+        documents.select("doc_id", "text", word_list(text).alias("words"))
+        .select(
+            "doc_id",
+            "text",
+            F.size("words").cast("long").alias("n_words"),
+            F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+            F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+            let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
+        )
+        .withColumn("grams", F.transform("hashes", window))
+        .withColumn("n_repeat_words", repeated_words(F.col("grams")))
+        .drop("hashes", "grams")
     )
-    failed = (F.col("m.n_words") < 50) | (100 * F.col("m.n_repeat_words") > 50 * F.col("m.n_words"))
-    return measured.select("doc_id", "text", "m.n_words", "m.word_chars", "n_symbols", "n_dup_lines", "m.n_repeat_words", failed.alias("base_failed"))
+    return measured.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
 
 
 def term_hashes(text: Column) -> Column:
-    terms = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TERM), F.lit(0))
-    return F.transform(terms, lambda t: F.xxhash64(t))
+    terms = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TERM), F.lit(0))
+    return F.transform(terms, lambda t: F.xxhash64(F.lower(t)))
 
 
 def _first(term: Column) -> Column:
     """Bucket by the leading bits of a hash."""
-    return F.shiftrightunsigned(term, 64 - BUCKET_BITS)
+    return F.shiftrightunsigned(term, 64 - BUCKET_BITS).cast("int")
 
 
 def _second(term: Column) -> Column:
     """Bucket by the trailing bits of a hash, in the second range."""
-    return term.bitwiseAND(F.lit(BUCKETS - 1)).bitwiseOR(F.lit(BUCKETS))
+    return term.bitwiseAND(F.lit(BUCKETS - 1)).bitwiseOR(F.lit(BUCKETS)).cast("int")
 
 
-def pair_buckets(terms: Column) -> Column:
-    """Buckets of neighbouring terms."""
-    n = F.greatest(F.size(terms) - 1, F.lit(0))
-    return F.zip_with(F.slice(terms, 1, n), F.slice(terms, 2, n), lambda a, b: _first(a.bitwiseXOR(F.shiftleft(b, 23))) + 2 * BUCKETS)
+def _pair(term: Column, following: Column) -> Column:
+    """Hash of two neighbouring terms."""
+    return term.bitwiseXOR(F.shiftleft(following, 23))
 
 
-def buckets(text: Column) -> Column:
-    """All buckets that a text has n-grams in."""
-    every = lambda t: F.concat(F.transform(t, _first), F.transform(t, _second), pair_buckets(t))
-    return F.array_distinct(let(term_hashes(text), every))
+def _pair_bucket(pair: Column) -> Column:
+    return _first(pair) + 2 * BUCKETS
 
 
-def scores(text: Column, ratios: Column) -> Column:
-    """Mean ratio of the n-grams of a text, and the share of its terms that trusted documents avoid."""
+def with_buckets(documents: DataFrame) -> DataFrame:
+    """A row for each bucket of each different term, and each different pair of neighbours, of a text."""
+    following = F.slice("terms", 2, F.size("terms"))
+    pairs = F.zip_with(F.slice("terms", 1, F.greatest(F.size("terms") - 1, F.lit(0))), following, _pair)
+    term, pair = F.col("g.term"), F.col("g.pair")
+    return (
+        documents.select("trusted", term_hashes(F.col("text")).alias("terms"))
+        .select("trusted", F.explode(F.arrays_zip(F.array_distinct("terms").alias("term"), F.array_distinct(pairs).alias("pair"))).alias("g"))
+        .select("trusted", F.explode(F.array(_first(term), _second(term), _pair_bucket(pair))).alias("bucket"))
+        .where("bucket is not null")
+    )
 
-    def of(terms: Column) -> Column:
-        each = F.transform(terms, lambda t: F.greatest(F.get(ratios, _first(t).cast("int")), F.get(ratios, _second(t).cast("int"))))
-        pairs = F.aggregate(pair_buckets(terms), F.lit(0.0), lambda s, b: s + F.get(ratios, b.cast("int")))
-        start = F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("avoided"))
-        step = lambda s, r: F.struct((s["sum"] + r).alias("sum"), (s["avoided"] + (r < AVOIDED).cast("int")).alias("avoided"))
-        n = F.greatest(F.size(terms), F.lit(1))
-        return let(
-            F.aggregate(each, start, step),
-            lambda s: F.struct(((s["sum"] + pairs) / (2 * n - 1)).alias("score"), (s["avoided"] / n).alias("avoided")),
-        )
 
-    return let(term_hashes(text), of)
+def with_scores(measured: DataFrame, ratios: Column) -> DataFrame:
+    """Replace ``text`` by the mean ratio of its n-grams and the share of its terms that trusted documents avoid.
+
+    Ratios are whole numbers of ``UNIT``, so sums don't depend on the order of rows.
+    Equal rows are summed together and come apart again at the end.
+    """
+    kept = [c for c in measured.columns if c != "text"]
+    terms = measured.select(*kept, F.xxhash64("text").alias("text_hash"), term_hashes(F.col("text")).alias("terms"))
+    neighbours = F.arrays_zip(F.col("terms").alias("a"), F.slice("terms", 2, F.size("terms")).alias("b"))
+    a, b = F.col("t.a"), F.col("t.b")
+    term = F.greatest(F.get(ratios, _first(a)), F.get(ratios, _second(a)))
+    each = terms.select(*kept, "text_hash", F.posexplode_outer(neighbours).alias("place", "t"))
+    each = each.select(*kept, "text_hash", "place", term.alias("term"), F.get(ratios, _pair_bucket(_pair(a, b))).alias("pair"))
+    sums = each.groupBy(*kept, "text_hash").agg(
+        F.sum(F.coalesce("term", F.lit(0)) + F.coalesce("pair", F.lit(0))).alias("sum"),
+        F.count(F.when(F.col("term") < AVOIDED / UNIT, 1)).alias("avoided"),
+        F.count("term").alias("terms"),
+        F.count(F.when(F.coalesce("place", F.lit(0)) == 0, 1)).alias("copies"),
+    )
+    grams = F.greatest(2 * F.col("terms") - F.col("copies"), F.lit(1))
+    return sums.select(
+        *kept,
+        (F.col("sum") * UNIT / grams).alias("score"),
+        (F.col("avoided") / F.greatest("terms", F.lit(1))).alias("avoided"),
+        F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"),
+    ).drop("copy")
 
 
 def likelihood_ratios(spark: SparkSession, space: Workspace, documents: DataFrame, trusted: DataFrame) -> DataFrame:
-    """One row with ``ratios``: for each bucket, how much likelier trusted text uses it, as a logarithm."""
+    """One row with ``ratios``: for each bucket, how much likelier trusted text uses it, as a logarithm in ``UNIT``."""
     chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(TRUSTED_DOCUMENTS)
     marked = documents.join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
     counts = (
-        marked.select("trusted", F.explode(buckets(F.col("text"))).alias("bucket"))
+        with_buckets(marked)
         .groupBy("bucket")
         .agg(F.count("*").alias("n"), F.count("trusted").alias("target"))
     )
@@ -162,7 +184,7 @@ def likelihood_ratios(spark: SparkSession, space: Workspace, documents: DataFram
     row = totals.first()
     every = spark.range(3 * BUCKETS).select(F.col("id").alias("bucket")).join(counts, "bucket", "left")
     every = every.withColumn("n_total", F.lit(row["n"] or 0)).withColumn("target_total", F.lit(row["target"] or 0))
-    pairs = F.array_sort(F.collect_list(F.struct("bucket", ratio.alias("ratio"))))
+    pairs = F.array_sort(F.collect_list(F.struct("bucket", F.round(ratio / UNIT).cast("int").alias("ratio"))))
     return space.keep(every.agg(F.transform(pairs, lambda p: p["ratio"]).alias("ratios")))
 
 
@@ -182,14 +204,8 @@ def filter_documents(spark: SparkSession, documents: DataFrame, trusted: DataFra
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     ratios = likelihood_ratios(spark, space, texts, trusted.where("doc_id is not null"))
     good = (F.col("score") >= LEAST_SCORE) & (F.col("avoided") <= AVOIDED_SHARE)
-    return (
-        with_measures(texts)
-        .withColumn("ratios", ratios.select("ratios").scalar())
-        .withColumn("s", scores(F.col("text"), F.col("ratios")))
-        .select("*", "s.*")
-        .withColumn("kept", ~F.col("base_failed") & good)
-        .drop("text", "ratios", "s")
-    )
+    scored = with_scores(with_measures(texts), ratios.select("ratios").scalar())
+    return scored.withColumn("kept", ~F.col("base_failed") & good)
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
