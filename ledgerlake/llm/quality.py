@@ -127,15 +127,23 @@ def _pair_bucket(pair: Column) -> Column:
     return _first(pair) + 2 * BUCKETS
 
 
-def with_buckets(documents: DataFrame) -> DataFrame:
-    """A row for each bucket of each different term, and each different pair of neighbours, of a text."""
-    following = F.slice("terms", 2, F.size("terms"))
-    pairs = F.zip_with(F.slice("terms", 1, F.greatest(F.size("terms") - 1, F.lit(0))), following, _pair)
-    term, pair = F.col("g.term"), F.col("g.pair")
+def bucket_counts(documents: DataFrame) -> DataFrame:
+    """For each bucket, its n-grams in all texts (``n``) and in ``trusted`` ones (``target``); a text's repeats count once."""
+    pairs = F.zip_with("terms", F.slice("terms", 2, F.size("terms")), _pair)
+    first, second, pair = F.col("first"), F.col("second"), F.col("pair")
     return (
         documents.select("trusted", term_hashes(F.col("text")).alias("terms"))
-        .select("trusted", F.explode(F.arrays_zip(F.array_distinct("terms").alias("term"), F.array_distinct(pairs).alias("pair"))).alias("g"))
-        .select("trusted", F.explode(F.array(_first(term), _second(term), _pair_bucket(pair))).alias("bucket"))
+        .select("trusted", F.array_distinct("terms").alias("term"), F.array_distinct(pairs).alias("pair"))
+        .select("trusted", F.explode(F.arrays_zip("term", "pair")).alias("g"))
+        .select(
+            "trusted",
+            _first(F.col("g.term")).alias("first"),
+            _second(F.col("g.term")).alias("second"),
+            _pair_bucket(F.col("g.pair")).alias("pair"),
+        )
+        .groupingSets([[first], [second], [pair]], first, second, pair)
+        .agg(F.count("*").alias("n"), F.count("trusted").alias("target"))
+        .select(F.coalesce("first", "second", "pair").alias("bucket"), "n", "target")
         .where("bucket is not null")
     )
 
@@ -172,12 +180,7 @@ def likelihood_ratios(spark: SparkSession, space: Workspace, documents: DataFram
     """One row with ``ratios``: for each bucket, how much likelier trusted text uses it, as a logarithm in ``UNIT``."""
     chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(TRUSTED_DOCUMENTS)
     marked = documents.join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
-    counts = (
-        with_buckets(marked)
-        .groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.count("trusted").alias("target"))
-    )
-    counts = space.keep(counts)
+    counts = space.keep(bucket_counts(marked))
     totals = counts.agg(F.sum("n").alias("n"), F.sum("target").alias("target"))
     share = F.col("target_total") / F.greatest(F.col("n_total"), F.lit(1))
     ratio = F.log((F.coalesce("target", F.lit(0)) + PRIOR) / (F.coalesce("n", F.lit(0)) * share + PRIOR))
