@@ -80,7 +80,7 @@ def _stretches(length: int):
                 begins, ends = at[first], at[np.r_[first[1:], len(at)] - 1] + length
                 # An anchor that a stretch holds twice may repeat within it.
                 places = np.flatnonzero(used)
-                close = (np.diff(places) < width) & (grams[places[1:]] == grams[places[:-1]])
+                close = (np.diff(places) <= width) & (grams[places[1:]] == grams[places[:-1]])
                 doubled = np.zeros(len(part.data) + 2, dtype=np.int64)
                 doubled[places[:-1][close] + 1] = 1
                 doubled = np.cumsum(doubled)

@@ -45,6 +45,16 @@ def test_equals_plain_search(spark):
         assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == plain(rows, length)
 
 
+def test_repeats_within_one_document(spark):
+    """Lines as long as the strings around one anchor, and one byte to either side."""
+    rng = random.Random(6)
+    rows = [("".join(rng.choices("abcdefgh", k=size - 1)) + "\n") * 5 for size in (80, 81, 82)]
+    for row in enumerate(rows):
+        docs = spark.createDataFrame([row], "doc_id long, text string")
+        got = remove_repeated_bytes(spark, docs).collect()
+        assert [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got] == plain([row], 100)
+
+
 def test_odd_rows(spark):
     text = "".join(random.Random(1).choices("abcdefgh", k=150))
     docs = spark.createDataFrame([(None, text), (3, text), (3, text), (3, "short"), (4, text)], "doc_id long, text string")
