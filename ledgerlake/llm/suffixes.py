@@ -8,6 +8,10 @@ those with one anchor and different text, one copy each goes to the block of tha
 anchor. A block is sorted in two stages: suffixes that are smaller than their
 successor are sorted directly, and scanning the buckets of first bytes in order
 puts all others in place. Neighbours that agree on ``length`` bytes are repeats.
+
+An anchor with more text than a block, as of a passage in very many contexts, is
+not sorted: the strings around it are hashed, and the least place of each hash is
+found by an aggregate, which no single task has to hold.
 """
 
 from __future__ import annotations
@@ -25,10 +29,11 @@ from ledgerlake.llm.passages import marked
 from ledgerlake.llm.workspace import Workspace
 
 GRAM = 20
-#: Text of a block, in bytes, on average.
+#: Text of a block, in bytes, on average; also the most that one anchor brings to a block.
 BLOCK_BYTES = 1 << 20
 
-STRETCHES = "key long, same long, doc_id long, version long, start long, twice boolean, text binary"
+STRETCHES = "key long, same long, doc_id long, version long, start long, stop long, twice boolean, text binary"
+STRINGS = "key long, same long, doc_id long, version long, start long"
 REPEATS = "doc_id long, version long, start long, stop long"
 
 
@@ -92,10 +97,11 @@ def _stretches(length: int):
                         batch.column("doc_id").take(pa.array(row[first] + part.first)),
                         batch.column("version").take(pa.array(row[first] + part.first)),
                         pa.array(begins - part.bounds[row[first]]),
+                        pa.array(ends - part.bounds[row[first]]),
                         pa.array(doubled[ends] > doubled[begins]),
                         pa.array([text[a:b] for a, b in zip(begins.tolist(), ends.tolist())], pa.binary()),
                     ],
-                    ["key", "same", "doc_id", "version", "start", "twice", "text"],
+                    ["key", "same", "doc_id", "version", "start", "stop", "twice", "text"],
                 )
 
     return run
@@ -186,6 +192,30 @@ def _sorted_block(length: int):
     return run
 
 
+def _strings(length: int):
+    """Each string of ``length`` bytes in the given stretches, by its hash, with its place."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in spans.slices(batch.column("text")):
+                at = np.flatnonzero(spans.room(part.bounds)[: max(len(part.data) - length + 1, 0)] >= length)
+                row = _rows_of(part, at)
+                of = pa.array(row + part.first)
+                starts = batch.column("start").to_numpy()[row + part.first] + at - part.bounds[row]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("key").take(of),
+                        spans.as_long(spans.window_hashes(part.data, length)[at]),
+                        batch.column("doc_id").take(of),
+                        batch.column("version").take(of),
+                        pa.array(starts),
+                    ],
+                    ["key", "same", "doc_id", "version", "start"],
+                )
+
+    return run
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lists = batch.column("repeats")
@@ -238,16 +268,25 @@ def remove_repeated_bytes(spark: SparkSession, documents: DataFrame, length: int
     listed = space.keep(anchors.join(shared, "key").groupBy("doc_id").agg(F.collect_set("key").alias("anchors")))
     stretches = space.keep(named.join(listed, "doc_id").mapInArrow(_stretches(length), STRETCHES))
     place = F.struct("doc_id", "start")
-    firsts = space.keep(stretches.groupBy("key", "same").agg(F.min(place).alias("first"), F.max("twice").alias("twice")))
-    open_keys = space.keep(firsts.groupBy("key").agg(F.count("*").alias("n"), F.max("twice").alias("twice")).where("n > 1 or twice").select("key"))
+    first = F.min(place).alias("first")
+    size = F.max(F.col("stop") - F.col("start")).alias("size")
+    firsts = space.keep(stretches.groupBy("key", "same").agg(first, size, F.max("twice").alias("twice")))
+    open_keys = firsts.groupBy("key").agg(F.count("*").alias("n"), F.max("twice").alias("twice"), F.sum("size").alias("size"))
+    open_keys = space.keep(open_keys.where("n > 1 or twice").select("key", "size", (F.col("size") > BLOCK_BYTES).alias("wide")))
     ranked = stretches.join(firsts.select("key", "same", "first"), ["key", "same"])
-    copies = ranked.where(place != F.col("first")).select("doc_id", "version", "start", (F.col("start") + F.length("text")).alias("stop"))
-    single = space.keep(ranked.where(place == F.col("first")).join(open_keys, "key").select("key", "doc_id", "version", "start", "text"))
-    n_blocks = 1 + (single.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_BYTES
+    copies = ranked.where(place != F.col("first")).select("doc_id", "version", "start", "stop")
+    single = ranked.where(place == F.col("first")).join(open_keys.select("key", "wide"), "key")
+    single = space.keep(single.select("key", "doc_id", "version", "start", "wide", "text"))
+    n_blocks = 1 + (open_keys.where("not wide").agg(F.sum("size")).first()[0] or 0) // BLOCK_BYTES
     block = F.pmod(F.xxhash64("key"), F.lit(n_blocks))
-    edges = single.groupBy(block.alias("block")).applyInArrow(_sorted_block(length), REPEATS)
-    repeats = space.keep(copies.union(edges).groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("repeats")))
-    space.drop(shared, listed, stretches, firsts, open_keys, single)
+    edges = single.where("not wide").groupBy(block.alias("block")).applyInArrow(_sorted_block(length), REPEATS)
+    strings = space.keep(single.where("wide").mapInArrow(_strings(length), STRINGS))
+    earliest = strings.groupBy("key", "same").agg(first, F.count("*").alias("n"))
+    earliest = space.keep(earliest.where("n > 1").select("key", "same", "first"))
+    later = strings.join(earliest, ["key", "same"]).where(place != F.col("first"))
+    later = later.select("doc_id", "version", "start", (F.col("start") + length).alias("stop"))
+    repeats = space.keep(copies.union(edges).union(later).groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("repeats")))
+    space.drop(shared, listed, stretches, firsts, open_keys, single, strings, earliest)
     none = F.array().cast("array<struct<start:long,stop:long>>")
     return (
         texts.join(repeats, ["doc_id", "version"], "left")

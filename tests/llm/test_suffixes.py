@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from ledgerlake.llm import suffixes
 from ledgerlake.llm.suffixes import remove_repeated_bytes, suffix_array
 
 
@@ -55,6 +56,33 @@ def test_repeats_within_one_document(spark):
         assert [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got] == plain([row], 100)
 
 
+def test_passage_in_many_contexts(spark, monkeypatch):
+    """No anchor brings more than a block of text to one task, and the result is that of a plain search."""
+    limit, sort = 4096, suffixes._sorted_block
+
+    def watched(length):
+        run = sort(length)
+
+        def checked(block):
+            sizes = {}
+            for key, text in zip(block["key"].to_pylist(), block["text"].to_pylist()):
+                sizes[key] = sizes.get(key, 0) + len(text)
+            assert max(sizes.values()) <= limit
+            return run(block)
+
+        return checked
+
+    monkeypatch.setattr(suffixes, "BLOCK_BYTES", limit)
+    monkeypatch.setattr(suffixes, "_sorted_block", watched)
+    rng = random.Random(7)
+    letters = lambda n: "".join(rng.choices("abcdefé", k=n))
+    passage, line = letters(150), letters(80) + "\n"
+    rows = [(i, letters(90) + passage + letters(90)) for i in range(120)] + [(200, line * 90), (201, line * 2), (202, "x" + line * 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = remove_repeated_bytes(spark, docs).collect()
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == plain(rows, 100)
+
+
 def test_odd_rows(spark):
     text = "".join(random.Random(1).choices("abcdefgh", k=150))
     docs = spark.createDataFrame([(None, text), (3, text), (3, text), (3, "short"), (4, text)], "doc_id long, text string")
