@@ -48,6 +48,8 @@ class WordIds:
     The tokenizers this serves never join text across white space, so a text's
     ids are those of its words in a row. Most also split letters from the signs
     after them and ignore case; then ``word,`` and ``Word.`` share the ids of ``word``.
+    Only words of ASCII are lower-cased here: elsewhere a capital and the marks after
+    it may have to be composed first, which is left to the tokenizer.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -85,12 +87,19 @@ class WordIds:
         if not self.splits or any(m in part.data.tobytes() for m in self.markers):
             return part, found
         data = spans.LOWER[part.data]
+        other = np.flatnonzero(part.data >= 0x80)
         plain = _ALPHANUMERIC[data]
         # Two-byte letters of Latin-1, which are all letters but the signs for times and divided by.
         plain[1:] |= (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] != 0x97) & (data[1:] != 0xB7)
         cuts = np.flatnonzero(plain[:-1] & _SIGN[data[1:]]) + 1
         cuts = cuts[~np.isin(cuts, part.bounds)]
         starts, ends = np.sort(np.r_[found.starts, cuts]), np.sort(np.r_[found.ends, cuts])
+        if len(other):
+            # Give words with other characters their capitals back.
+            mixed = np.unique(np.searchsorted(starts, other, side="right") - 1)
+            sizes = ends[mixed] - starts[mixed]
+            at = np.repeat(starts[mixed] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            data[at] = part.data[at]
         return part._replace(data=data), spans.Words(starts, ends, np.searchsorted(starts, part.bounds))
 
     def _places_of(self, part: spans.Slice, found: spans.Words) -> np.ndarray:

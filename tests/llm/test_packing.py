@@ -43,6 +43,20 @@ def test_ids_of_slices():
     packing.REMEMBERED = before
 
 
+def test_capitals_with_marks():
+    """Capitals that have no composed form, though their small letters do."""
+    import pyarrow as pa
+
+    from ledgerlake.llm import packing, spans
+
+    tokenizer = Tokenizer.from_file(PATH)
+    rows = ["H\u0331a", "J\u030c", "xW\u030a.", "The T\u0308, AND", "It's (H\u0331A)-B", "\u0331H", "ÉT\u0308É"]
+    (part,) = spans.slices(pa.array(rows))
+    ids, bounds = packing.WordIds(PATH, 1).encode(part)
+    for i, row in enumerate(rows):
+        assert ids[bounds[i]: bounds[i + 1]].tolist() == tokenizer.encode(row, add_special_tokens=False).ids + [1], repr(row)
+
+
 def test_round_trip(spark):
     rows = texts()
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(rows)], "doc_id long, text string, start int")
