@@ -1,20 +1,20 @@
-"""Quality filter: base rules, and a likelihood ratio of hashed n-grams.
-
-Terms and pairs of neighbouring terms are hashed into a fixed number of buckets.
-Two multinomials over the buckets describe trusted documents and the corpus as a
-whole; a document counts once for each different n-gram. A document's score is the mean
-logarithm of their ratio over its n-grams, so it doesn't depend on its length:
-text as in trusted documents scores around 0, other text below. As a few abusive
-words hardly move the mean of a long text, the share of terms is judged too that
-the corpus uses and trusted documents all but avoid. Terms have two buckets each
-and go by the better one, so that a shared bucket doesn't count against them.
-
-Everything is built-in functions, with sums per bucket and per document that are
-mostly formed before a shuffle.
+"""Quality filter: base rules, and a likelihood ratio of n-grams.
+
+Two multinomials over all terms and pairs of neighbouring terms describe trusted
+documents and the corpus as a whole; a document counts once for each different
+n-gram. A document's score is the mean logarithm of their ratio over its n-grams,
+so it doesn't depend on its length: text as in trusted documents scores around 0,
+other text below. As a few abusive words hardly move the mean of a long text, the
+share of terms is judged too that the corpus uses and trusted documents all but avoid.
+
+N-grams go by 64-bit hashes of their own, however many the corpus has, and their
+ratios are looked up by a join. Everything is built-in functions, with sums per
+n-gram and per text that are mostly formed before a shuffle.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,12 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.workspace import Workspace
 
-#: Buckets of each of the three kinds: terms by two hashes, and pairs.
-BUCKET_BITS = 17
-BUCKETS = 1 << BUCKET_BITS
-#: Trusted documents that the target distribution is taken from, at most.
-TRUSTED_DOCUMENTS = 20_000
-#: Counts added to each bucket; keeps rarely used buckets from deciding.
+#: Counts added to each n-gram; keeps rarely used ones from deciding.
 PRIOR = 3.0
 #: Least score of a document that is kept.
 LEAST_SCORE = -0.25
@@ -103,100 +98,58 @@ def with_measures(documents: DataFrame) -> DataFrame:
     return measured.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
 
 
-def term_hashes(text: Column) -> Column:
-    terms = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TERM), F.lit(0))
-    return F.transform(terms, lambda t: F.xxhash64(F.lower(t)))
+def gram_hashes(documents: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns`` and ``grams``: hashes of the terms of ``text``, which are odd, and of its pairs, which are even."""
+    found = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(TERM), F.lit(0))
+    terms = documents.select(*columns, F.transform(found, lambda t: F.xxhash64(F.lower(t)).bitwiseOR(F.lit(1))).alias("terms"))
+    pair = lambda a, b: a.bitwiseXOR(F.shiftleft(b, 23)).bitwiseAND(F.lit(-2))
+    pairs = F.zip_with(F.slice("terms", 1, F.greatest(F.size("terms") - 1, F.lit(0))), F.slice("terms", 2, F.size("terms")), pair)
+    kept = [c for c in terms.columns if c != "terms"]
+    return terms.select(*kept, F.concat("terms", pairs).alias("grams"))
 
 
-def _first(term: Column) -> Column:
-    """Bucket by the leading bits of a hash."""
-    return F.shiftrightunsigned(term, 64 - BUCKET_BITS).cast("int")
+def gram_counts(documents: DataFrame) -> DataFrame:
+    """For each n-gram, how many texts have it (``n``), and how many ``trusted`` ones (``target``)."""
+    each = gram_hashes(documents, "trusted").select("trusted", F.explode(F.array_distinct("grams")).alias("gram"))
+    return each.groupBy("gram").agg(F.count("*").alias("n"), F.count("trusted").alias("target"))
 
 
-def _second(term: Column) -> Column:
-    """Bucket by the trailing bits of a hash, in the second range."""
-    return term.bitwiseAND(F.lit(BUCKETS - 1)).bitwiseOR(F.lit(BUCKETS)).cast("int")
+def likelihood_ratios(space: Workspace, documents: DataFrame, trusted: DataFrame) -> tuple[DataFrame, int]:
+    """How much likelier trusted text uses each n-gram, as a logarithm in ``UNIT``.
 
-
-def _pair(term: Column, following: Column) -> Column:
-    """Hash of two neighbouring terms."""
-    return term.bitwiseXOR(F.shiftleft(following, 23))
-
-
-def _pair_bucket(pair: Column) -> Column:
-    return _first(pair) + 2 * BUCKETS
-
-
-def bucket_counts(documents: DataFrame) -> DataFrame:
-    """For each bucket, its n-grams in all texts (``n``) and in ``trusted`` ones (``target``); a text's repeats count once."""
-    pairs = F.zip_with("terms", F.slice("terms", 2, F.size("terms")), _pair)
-    first, second, pair = F.col("first"), F.col("second"), F.col("pair")
-    return (
-        documents.select("trusted", term_hashes(F.col("text")).alias("terms"))
-        .select("trusted", F.array_distinct("terms").alias("term"), F.array_distinct(pairs).alias("pair"))
-        .select("trusted", F.explode(F.arrays_zip("term", "pair")).alias("g"))
-        .select(
-            "trusted",
-            _first(F.col("g.term")).alias("first"),
-            _second(F.col("g.term")).alias("second"),
-            _pair_bucket(F.col("g.pair")).alias("pair"),
-        )
-        .groupingSets([[first], [second], [pair]], first, second, pair)
-        .agg(F.count("*").alias("n"), F.count("trusted").alias("target"))
-        .select(F.coalesce("first", "second", "pair").alias("bucket"), "n", "target")
-        .where("bucket is not null")
-    )
+    N-grams of a single text that isn't trusted all have the same ratio; it is returned
+    by itself, and the table leaves them out.
+    """
+    chosen = space.keep(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1)))
+    counts = space.keep(gram_counts(documents.join(chosen, "doc_id", "left")))
+    totals = counts.agg(F.sum("n").alias("n"), F.sum("target").alias("target")).first()
+    share = (totals["target"] or 0) / (totals["n"] or 1)
+    ratio = F.round(F.log((F.col("target") + PRIOR) / (F.col("n") * share + PRIOR)) / UNIT).cast("int")
+    ratios = space.keep(counts.where("n > 1 or target > 0").select("gram", ratio.alias("ratio")))
+    space.drop(chosen, counts)
+    return ratios, round(math.log(PRIOR / (share + PRIOR)) / UNIT)
 
 
-def with_scores(measured: DataFrame, ratios: Column) -> DataFrame:
-    """Replace ``text`` by the mean ratio of its n-grams and the share of its terms that trusted documents avoid.
+def text_scores(documents: DataFrame, ratios: DataFrame, alone: int) -> DataFrame:
+    """For each text, by its hash, the mean ratio of its n-grams and the share of its terms that trusted documents avoid.
 
     Ratios are whole numbers of ``UNIT``, so sums don't depend on the order of rows.
-    Equal rows are summed together and come apart again at the end.
+    Copies of a text are summed together, which changes neither.
     """
-    kept = [c for c in measured.columns if c != "text"]
-    terms = measured.select(*kept, F.xxhash64("text").alias("text_hash"), term_hashes(F.col("text")).alias("terms"))
-    neighbours = F.arrays_zip(F.col("terms").alias("a"), F.slice("terms", 2, F.size("terms")).alias("b"))
-    a, b = F.col("t.a"), F.col("t.b")
-    term = F.greatest(F.get(ratios, _first(a)), F.get(ratios, _second(a)))
-    each = terms.select(*kept, "text_hash", F.posexplode_outer(neighbours).alias("place", "t"))
-    each = each.select(*kept, "text_hash", "place", term.alias("term"), F.get(ratios, _pair_bucket(_pair(a, b))).alias("pair"))
-    sums = each.groupBy(*kept, "text_hash").agg(
-        F.sum(F.coalesce("term", F.lit(0)) + F.coalesce("pair", F.lit(0))).alias("sum"),
-        F.count(F.when(F.col("term") < AVOIDED / UNIT, 1)).alias("avoided"),
-        F.count("term").alias("terms"),
-        F.count(F.when(F.coalesce("place", F.lit(0)) == 0, 1)).alias("copies"),
+    each = gram_hashes(documents, F.xxhash64("text").alias("text_hash")).select("text_hash", F.explode("grams").alias("gram"))
+    ratio = F.coalesce("ratio", F.lit(alone))
+    term = F.col("gram").bitwiseAND(F.lit(1)) == 1
+    return each.join(ratios, "gram", "left").groupBy("text_hash").agg(
+        (F.sum(ratio) * UNIT / F.count("*")).alias("score"),
+        (F.count(F.when(term & (ratio < AVOIDED / UNIT), 1)) / F.count(F.when(term, 1))).alias("avoided"),
     )
-    grams = F.greatest(2 * F.col("terms") - F.col("copies"), F.lit(1))
-    return sums.select(
-        *kept,
-        (F.col("sum") * UNIT / grams).alias("score"),
-        (F.col("avoided") / F.greatest("terms", F.lit(1))).alias("avoided"),
-        F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"),
-    ).drop("copy")
-
-
-def likelihood_ratios(spark: SparkSession, space: Workspace, documents: DataFrame, trusted: DataFrame) -> DataFrame:
-    """One row with ``ratios``: for each bucket, how much likelier trusted text uses it, as a logarithm in ``UNIT``."""
-    chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(TRUSTED_DOCUMENTS)
-    marked = documents.join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
-    counts = space.keep(bucket_counts(marked))
-    totals = counts.agg(F.sum("n").alias("n"), F.sum("target").alias("target"))
-    share = F.col("target_total") / F.greatest(F.col("n_total"), F.lit(1))
-    ratio = F.log((F.coalesce("target", F.lit(0)) + PRIOR) / (F.coalesce("n", F.lit(0)) * share + PRIOR))
-    row = totals.first()
-    every = spark.range(3 * BUCKETS).select(F.col("id").alias("bucket")).join(counts, "bucket", "left")
-    every = every.withColumn("n_total", F.lit(row["n"] or 0)).withColumn("target_total", F.lit(row["target"] or 0))
-    pairs = F.array_sort(F.collect_list(F.struct("bucket", F.round(ratio / UNIT).cast("int").alias("ratio"))))
-    return space.keep(every.agg(F.transform(pairs, lambda p: p["ratio"]).alias("ratios")))
 
 
 def filter_documents(spark: SparkSession, documents: DataFrame, trusted: DataFrame) -> DataFrame:
     """Measure each document and decide whether to keep it.
 
     ``documents`` needs ``doc_id`` (long) and ``text``, ``trusted`` has the ``doc_id``
-    of documents known to be good; other columns are ignored. Only the
-    ``TRUSTED_DOCUMENTS`` first of these by a hash of the id are used; the corpus
+    of documents known to be good; other columns are ignored. The corpus
     distribution covers all documents.
 
     Returns a row for each row of ``documents``: ``doc_id``, the base measures,
@@ -205,9 +158,12 @@ def filter_documents(spark: SparkSession, documents: DataFrame, trusted: DataFra
     """
     space = Workspace(spark, "quality")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    ratios = likelihood_ratios(spark, space, texts, trusted.where("doc_id is not null"))
+    ratios, alone = likelihood_ratios(space, texts, trusted.where("doc_id is not null"))
+    scores = space.keep(text_scores(texts, ratios, alone))
+    space.drop(ratios)
+    measured = with_measures(texts).withColumn("text_hash", F.xxhash64("text")).drop("text")
+    scored = measured.join(scores, "text_hash", "left").drop("text_hash").fillna(0.0, ["score", "avoided"])
     good = (F.col("score") >= LEAST_SCORE) & (F.col("avoided") <= AVOIDED_SHARE)
-    scored = with_scores(with_measures(texts), ratios.select("ratios").scalar())
     return scored.withColumn("kept", ~F.col("base_failed") & good)
 
 

@@ -51,6 +51,18 @@ def test_drops_what_trusted_documents_avoid(spark):
     assert all(kept[i] == (i % 6 != 0) for i in kept)
 
 
+def test_rare_words_in_a_large_vocabulary(spark):
+    """A made-up word that few documents have is seen among half a million others."""
+    rng = random.Random(3)
+    rows = []
+    for i in range(2000):
+        words = ["".join(rng.choices("abcdefghijklmnop", k=9)) for _ in range(250)]
+        rows.append((i, " ".join(words + ["badword"] * (i % 70 == 0))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id: r.kept for r in filter_documents(spark, docs, docs.where("doc_id % 70 != 0 and doc_id % 2 = 0")).collect()}
+    assert all(kept[i] == (i % 70 != 0) for i in kept)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b"), (1, "a"), (1, "a")], "doc_id long, text string")
     assert filter_documents(spark, docs, docs).count() == 3
