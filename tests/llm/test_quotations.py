@@ -40,6 +40,19 @@ def test_conversations(spark):
     )
 
 
+def test_partial_and_deeper_quotes(spark):
+    rows = [
+        (1, "Hi,\nthe boat leaves at nine. Bring a coat!\nWho has the\nkeys?", None),
+        (2, "> Bring a\n> coat!\nI will.", 1),
+        (3, "> the boat leaves at nine. Bring a coat!\nGood.\n> Who has the\nNot me.\n> keys?\nNor these.", 1),
+        (4, "> A lost message.\n>> I will.\n>>> Bring a coat!\nSure?", 2),
+        (5, "> Hi,\n> this was never sent to anybody here.\nWhat?", None),
+        (6, "> Not me.\n> [...]\nThen who?", 3),
+    ]
+    messages = spark.createDataFrame([r[:2] for r in rows], "message_id long, text string")
+    assert {r.message_id: r.parent_id for r in link_quotations(spark, messages).collect()} == {i: parent for i, _, parent in rows}
+
+
 def test_long_thread_and_empty_table(spark):
     rows = [(i, f"> line {i - 1}\nline {i}" if i else "line 0") for i in range(40)]
     messages = spark.createDataFrame(rows, "message_id long, text string")
