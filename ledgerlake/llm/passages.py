@@ -3,11 +3,10 @@
 The reference is every document with a smaller id. Its index lists, for each
 sequence of ``length`` words that several documents share, the first document
 that has it; the index is split into blocks by the sequence's hash, and each
-document is looked up in all of them. A document is then parsed against the
-index as in relative Lempel-Ziv compression: from left to right, the longest
-run of sequences found in one source document becomes a factor. Sequences that
-cross from one factor into the next are looked up like any other, so nothing
-is lost at the boundaries between factors.
+document is looked up in all of them. All words of sequences found there are
+removed. Neighbouring sequences with the same first document form a factor, so a
+stretch copied from one document is split where an even earlier one holds a part
+of it: factors name first sources, and aren't the fewest that cover the text.
 
 Only a small part of all sequences is shuffled. Of each sequence, the least
 hash among its five-word groups is its anchor. Equal sequences have equal
