@@ -33,7 +33,7 @@ BLANK = "▁"
 #: Blanks with the letters, or the other characters, that follow them.
 WORDS = re.compile(f"{BLANK}*(?:[^\\W\\d_¹²³]+|(?:[^{BLANK}\\w]|[\\d_¹²³])+)|{BLANK}+")
 #: Distinct words and pairs of pieces that a task remembers; it then starts anew.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 19
 #: Longer words are encoded each time.
 REMEMBERED_LENGTH = 64
 #: A text on which a vocabulary of another kind, or with its own normalisation, gives other ids.
@@ -171,7 +171,7 @@ def _default(model: Optional[str]) -> str:
     return model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode_documents(documents: DataFrame, model: Optional[str] = None) -> DataFrame:
+def encode_documents(documents: DataFrame, model: Optional[str] = None, decoded: bool = False) -> DataFrame:
     """Encode every whole text.
 
     ``documents`` needs ``doc_id`` (long) and ``text``; other columns are ignored.
@@ -180,7 +180,8 @@ def encode_documents(documents: DataFrame, model: Optional[str] = None) -> DataF
 
     Returns a row for each row of ``documents``, repeated ones and those without an
     id included: ``doc_id`` and ``ids``, as the library gives them without begin
-    or end ids. A null or empty text has none.
+    or end ids. A null or empty text has none. With ``decoded`` there is also
+    ``text``, which the ids are decoded to in the same task.
     """
     path = _default(model)
 
@@ -192,10 +193,13 @@ def encode_documents(documents: DataFrame, model: Optional[str] = None) -> DataF
                 found = [known.encode(data[a:b].decode()) for a, b in zip(bounds, bounds[1:])]
                 ends = np.cumsum([0] + [len(ids) for ids in found], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(part.first, len(found)), ids], ["doc_id", "ids"])
+                columns = [batch.column("doc_id").slice(part.first, len(found)), ids]
+                if decoded:
+                    columns.append(pa.array([known.decode(ids.tolist()) for ids in found], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "text"][: len(columns)])
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(run, "doc_id long, ids array<int>")
+    return texts.mapInArrow(run, "doc_id long, ids array<int>" + ", text string" * decoded)
 
 
 def decode_documents(encoded: DataFrame, model: Optional[str] = None) -> DataFrame:
@@ -219,7 +223,7 @@ def decode_documents(encoded: DataFrame, model: Optional[str] = None) -> DataFra
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of the ids of every document of ``folder``, and of the text that they decode to."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    return decode_documents(encode_documents(documents)).select(
+    return encode_documents(documents, decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

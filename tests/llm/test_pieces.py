@@ -67,6 +67,7 @@ def test_documents(spark, library):
     assert sorted(((r.doc_id, r.ids) for r in encoded.collect()), key=repr) == want
     back = sorted(((r.doc_id, r.text) for r in decode_documents(encoded).collect()), key=repr)
     assert back == sorted(((i, (t or "").replace("▁", " ")) for i, t, *_ in rows), key=repr)
+    assert sorted(((r.doc_id, r.text) for r in encode_documents(docs, decoded=True).collect()), key=repr) == back
     assert decode_documents(encode_documents(docs.limit(0))).count() == 0
     without = spark.createDataFrame([(1, None)], "doc_id long, ids array<int>")
     assert [r.text for r in decode_documents(without).collect()] == [""]
