@@ -19,8 +19,77 @@ from ledgerlake.operators.enrich import history_report
 from ledgerlake.sources.extracts import Extracts, load_counts
 
 
+#: Report names and the views that ``spark.sql`` reads them by.
+REPORT_VIEWS = {
+    "history_report": "v_history",
+    "cost_report": "v_history_cost",
+    "revenue_report": "v_history_revenue",
+    "profit_loss_report": "v_history_profit_loss",
+    "party_report": "v_history_party",
+    "customer_report": "v_history_customer",
+    "supplier_report": "v_history_supplier",
+    "balance_report": "v_balance",
+    "kpi_report": "v_kpi",
+}
+
+
+class Reports:
+    """The nine reports over lines, dimensions and KPI values, wherever these come from.
+
+    Subclasses give ``config``, ``lines``, ``journals``, ``accounts``, ``parties``,
+    ``kpidata`` and ``kpi_catalog()``.
+    """
+
+    @cached_property
+    def history_report(self) -> DataFrame:
+        return history_report(self.lines, self.journals, self.accounts, self.parties)
+
+    @property
+    def cost_report(self) -> DataFrame:
+        return reports.cost_report(self.history_report, self.config.cost_filter)
+
+    @property
+    def revenue_report(self) -> DataFrame:
+        return reports.revenue_report(self.history_report, self.config.revenue_filter)
+
+    @property
+    def profit_loss_report(self) -> DataFrame:
+        return reports.profit_loss_report(self.cost_report, self.revenue_report)
+
+    @property
+    def party_report(self) -> DataFrame:
+        return reports.party_report(self.history_report)
+
+    @property
+    def customer_report(self) -> DataFrame:
+        return reports.customer_report(self.history_report)
+
+    @property
+    def supplier_report(self) -> DataFrame:
+        return reports.supplier_report(self.history_report)
+
+    @cached_property
+    def account_totals(self) -> DataFrame:
+        return reports.account_totals(self.lines)
+
+    @property
+    def balance_report(self) -> DataFrame:
+        return reports.balance_report(self.account_totals, self.accounts)
+
+    @property
+    def kpi_report(self) -> DataFrame:
+        return kpis.kpi_report(self.kpidata, self.kpi_catalog())
+
+    def register_views(self) -> None:
+        """Expose each report to ``spark.sql`` under its view name and its own name."""
+        for name, view in REPORT_VIEWS.items():
+            report = getattr(self, name)
+            report.createOrReplaceTempView(view)
+            report.createOrReplaceTempView(name)
+
+
 @dataclass
-class Model:
+class Model(Reports):
     """Tables and views built from one set of extracts under one configuration."""
 
     extracts: Extracts
@@ -100,43 +169,6 @@ class Model:
             "id", "document_id", "account_id", "party_id", "comment", "debit", "credit", "tallied", "tally_number"
         )
 
-    # Reports ------------------------------------------------------------------------
-    @cached_property
-    def history_report(self) -> DataFrame:
-        return history_report(self.lines, self.journals, self.accounts, self.parties)
-
-    @property
-    def cost_report(self) -> DataFrame:
-        return reports.cost_report(self.history_report, self.config.cost_filter)
-
-    @property
-    def revenue_report(self) -> DataFrame:
-        return reports.revenue_report(self.history_report, self.config.revenue_filter)
-
-    @property
-    def profit_loss_report(self) -> DataFrame:
-        return reports.profit_loss_report(self.cost_report, self.revenue_report)
-
-    @property
-    def party_report(self) -> DataFrame:
-        return reports.party_report(self.history_report)
-
-    @property
-    def customer_report(self) -> DataFrame:
-        return reports.customer_report(self.history_report)
-
-    @property
-    def supplier_report(self) -> DataFrame:
-        return reports.supplier_report(self.history_report)
-
-    @cached_property
-    def account_totals(self) -> DataFrame:
-        return reports.account_totals(self.lines)
-
-    @property
-    def balance_report(self) -> DataFrame:
-        return reports.balance_report(self.account_totals, self.accounts)
-
     # KPIs ---------------------------------------------------------------------------
     @cached_property
     def kpidata(self) -> DataFrame:
@@ -145,10 +177,6 @@ class Model:
     def kpi_catalog(self) -> DataFrame:
         return kpis.kpi_catalog(self.lines.sparkSession)
 
-    @property
-    def kpi_report(self) -> DataFrame:
-        return kpis.kpi_report(self.kpidata, self.kpi_catalog())
-
     # Checks -------------------------------------------------------------------------
     def load_counts(self) -> DataFrame:
         return load_counts(self.extracts)
@@ -165,22 +193,6 @@ class Model:
     def orphan_references(self) -> DataFrame:
         return checks.orphan_references(self.history, self.accounts, self.parties)
 
-    def register_views(self) -> None:
-        """Expose the reports to ``spark.sql`` under their view names."""
-        views = {
-            "v_history": self.history_report,
-            "v_history_cost": self.cost_report,
-            "v_history_revenue": self.revenue_report,
-            "v_history_profit_loss": self.profit_loss_report,
-            "v_history_party": self.party_report,
-            "v_history_customer": self.customer_report,
-            "v_history_supplier": self.supplier_report,
-            "v_balance": self.balance_report,
-            "v_kpi": self.kpi_report,
-        }
-        for name, df in views.items():
-            df.createOrReplaceTempView(name)
-
 
 def build_model(extracts: Extracts, config: LedgerConfig | None = None) -> Model:
     """Lazily build the whole ledger model from the five extracts."""

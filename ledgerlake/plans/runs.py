@@ -19,6 +19,7 @@ from ledgerlake.operators.kpis import kpi_period_matrix as _matrix
 from ledgerlake.operators.kpis import kpi_rows
 from ledgerlake.plans.model import Model, build_model
 from ledgerlake.plans.storage import TableStore, work_root
+from ledgerlake.plans.stored import StoredModel, report_summary
 from ledgerlake.sources.extracts import LEDGER_LINES, PARTY_LINES, Extracts, extract_path, scan_lines
 
 STANDARD_CONFIG = LedgerConfig(excluded_years=(2020,))
@@ -302,6 +303,30 @@ def ledger_import(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored_table(spark, root, "history")
 
 
+def ledger_import_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Import the books held in the CSV files of ``csv_export`` and return their enriched history report."""
+    from ledgerlake.plans.csv_import import import_csv_files
+
+    root = _store_root(spark, "csv_model", source_dir)
+    path = f"{source_dir}/csv_export.parquet"
+    identity = TableStore(spark, root).fingerprint([path])
+    manifest = import_csv_files(spark, spark.read.parquet(path), root, STANDARD_CONFIG, identity)
+    return StoredModel(spark, root, STANDARD_CONFIG, manifest).history_report
+
+
+def stored_model(spark: SparkSession, source_dir: str) -> StoredModel:
+    """Import the extracts, unless that is done, and open the stored model."""
+    from ledgerlake.plans.importer import import_ledger
+
+    root = model_store(spark, source_dir)
+    return StoredModel(spark, root, STANDARD_CONFIG, import_ledger(spark, source_dir, root, STANDARD_CONFIG))
+
+
+def stored_model_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and sums per month of all nine reports, served by name from the stored model."""
+    return report_summary(stored_model(spark, source_dir), spark)
+
+
 def report_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the history and balance reports by fiscal year; rows per written partition."""
     from ledgerlake.plans.export import export_reports, exported_partition_counts

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from typing import Optional
+from typing import Callable, Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,6 +157,14 @@ class TableStore:
     def record_stage(self, run_key: str, table: str, folder: str) -> None:
         self._write_text_atomically(f"{self.root}/runs/{run_key}/{table}.json", json.dumps({"folder": folder}))
 
+    def stage(self, run_key: str, table: str, build: Callable[[], DataFrame], partition_by: Optional[str] = None) -> str:
+        """Write ``table`` unless this run already did; returns its folder."""
+        folder = self.stage_done(run_key, table)
+        if folder is None:
+            folder = self.write_table(build(), table, partition_by)
+            self.record_stage(run_key, table, folder)
+        return folder
+
     # Manifests -------------------------------------------------------------------------
     def commit(self, manifest: dict) -> dict:
         """Make ``manifest`` the current state of the store."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import as_text
@@ -85,6 +85,21 @@ def _file_order(fmt: str) -> list[Column]:
     ]
 
 
+def _with_positions(raw: DataFrame) -> DataFrame:
+    """Add ``seq``, numbering the rows from 1 by file and place: sizes of earlier splits and the row's place in its own."""
+    placed = raw.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
+    splits = placed.groupBy("_file", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = splits.select("_file", "_block", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    seq = F.col("_before") + F.col("_row") - F.col("_first") + 1
+    return placed.join(before, ["_file", "_block"]).select(*raw.columns, seq.alias("seq"))
+
+
 def read_extract(
     spark: SparkSession,
     path: str,
@@ -96,15 +111,18 @@ def read_extract(
 ) -> DataFrame:
     """Read one extract by column name as text.
 
-    Line extracts keep their ``seq`` (position in the extract). With
+    Line extracts keep their ``seq``, or get the row's position in the extract where
+    they have none; ``exported_at`` may be missing too. With
     ``with_order`` the scan adds ``src_file``, ``src_block`` and ``src_row`` so that
     "last row wins" rules can be applied to master extracts.
     """
     raw = _raw(spark, path, fmt)
     cols: list[Column] = []
     if layout.sequenced:
+        if "seq" not in raw.columns:
+            raw = _with_positions(raw)
         cols.append(F.col("seq").cast("bigint").alias("seq"))
-        if with_export_time:
+        if with_export_time and "exported_at" in raw.columns:
             cols.append(F.col("exported_at").cast("timestamp").alias("exported_at"))
     cols.extend(as_text(name).alias(name) for name in layout.fields)
     if with_order:
