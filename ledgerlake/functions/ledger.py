@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from typing import Union
 
 from pyspark.sql import Column
@@ -96,17 +97,19 @@ def round_half_up_4(value: Column) -> Column:
 
 
 def safe_ratio(numerator: Column, denominator: Column, factor: int = 1) -> Column:
-    """``factor * numerator / denominator`` rounded to four decimals.
+    """``factor * numerator / denominator`` rounded half away from zero to four decimals.
 
-    NULL when either side is NULL or the denominator is zero. Operands are
-    brought to the KPI type first, so the quotient keeps 11 or more decimals
-    before the final rounding.
+    NULL when either side is NULL or the denominator is zero. The quotient is taken in
+    whole numbers and rounded once, by its remainder, so values next to a half are
+    right. Operands have the KPI type; ``factor`` has at most three digits.
     """
-    n = numerator.cast(KPI_VALUE)
-    d = denominator.cast(KPI_VALUE)
-    if factor != 1:
-        n = n * F.lit(factor).cast("decimal(4,0)")
-    return F.when(d != 0, round_half_up_4(n / d))
+    whole = lambda c: F.abs(c.cast(KPI_VALUE) * F.lit(10_000)).cast("decimal(22,0)")
+    scaled = whole(numerator) * F.lit(factor * 10_000).cast("decimal(7,0)")
+    divisor = F.nullif(whole(denominator), F.lit(0).cast("decimal(22,0)"))
+    rest = scaled % divisor
+    quotient = ((scaled - rest) / divisor).cast("decimal(26,0)") + F.when(2 * rest >= divisor, 1).otherwise(0)
+    value = (quotient.cast("decimal(26,0)") * F.lit(Decimal("0.0001"))).cast(KPI_VALUE)
+    return F.when((numerator < 0) != (denominator < 0), -value).otherwise(value).cast(KPI_VALUE)
 
 
 def month_end(period_id: Column) -> Column:

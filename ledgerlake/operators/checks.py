@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.enrich import spread_join
+
 
 def duplicate_keys(masters: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Ids occurring in two or more rows of a master extract.
@@ -41,8 +43,7 @@ def orphan_references(history: DataFrame, account_table: DataFrame, party_table:
         .select(F.col("id").alias("line_id"), "document_id", F.lit("account").alias("kind"), F.col("account_id").alias("value"))
     )
     parties = (
-        history.filter(F.col("party_id").isNotNull())
-        .join(party_ids, "party_id", "left_anti")
+        spread_join(history.filter(F.col("party_id").isNotNull()), party_ids, "party_id", F.col("id"), "left_anti")
         .select(F.col("id").alias("line_id"), "document_id", F.lit("party").alias("kind"), F.col("party_id").alias("value"))
     )
     return accounts.unionByName(parties)

@@ -3,19 +3,23 @@
 The journal and account lists have a fixed size and are joined by Spark's
 size-checked broadcast (``spark.sql.autoBroadcastJoinThreshold``); the party
 list grows with the data, so its join strategy is left to adaptive
-execution. Dimensions are unique by id, so the left joins never multiply
+execution. Where it is shuffled, :func:`spread_join` deals the lines of one
+party to several tasks. Dimensions are unique by id, so the left joins never multiply
 lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.ledger import MEASURE, label, period_columns, signed_measures
 
 CLASS_LEVELS = (1, 2, 3)
 
+# Tasks over which the lines of one party are dealt when they are joined with the party list.
+SPREAD = 8
+
 ACCOUNT_COLUMNS = ["account_id", "account_name", "account_label", "account_category"]
 CLASS_COLUMNS = [
     c
@@ -34,6 +38,17 @@ HISTORY_COLUMNS = (
 )
 
 
+def spread_join(df: DataFrame, lookup: DataFrame, key: str, place: Column, how: str = "left", copies: int = SPREAD) -> DataFrame:
+    """Join ``lookup`` by ``key`` in such a way that rows with the same key don't all meet in one task.
+
+    Every row of ``lookup`` stands ``copies`` times, and ``place``, a whole number that
+    differs between rows with the same key, says which copy a row meets. This suits a
+    lookup that is much smaller than ``df`` but may be too large to broadcast.
+    """
+    copied = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    return df.withColumn("_copy", F.pmod(place, F.lit(copies)).cast("int")).join(copied, [key, "_copy"], how).drop("_copy")
+
+
 def _account_lookup(account_table: DataFrame, n: int) -> DataFrame:
     """The account list as (id, name, category), aliased per use.
 
@@ -104,11 +119,11 @@ def history_report(
         "account_id", "party_id", "debit", "credit", "tallied", "tally_number", *carry,
     )
     enriched = with_account_classes(with_account(base.join(jrn, "journal_id", "left"), account_table), account_table)
-    # Most lines have no party; a key of their own keeps them from meeting in one task.
+    # Most lines have no party; a key of their own keeps them from meeting in a few tasks.
     place = F.pmod(F.xxhash64("period_id", "journal_id", "number", "account_id", "debit", "credit"), F.lit(4096))
     party_key = F.coalesce(F.col("party_id"), F.concat(F.lit("\0"), place.cast("string")))
     prt = prt.withColumnRenamed("party_id", "party_key")
-    enriched = enriched.withColumn("party_key", party_key).join(prt, "party_key", "left")
+    enriched = spread_join(enriched.withColumn("party_key", party_key), prt, "party_key", place)
     return enriched.select(
         *period_columns("period_id"),
         "journal_id",

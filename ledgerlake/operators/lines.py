@@ -240,9 +240,13 @@ def _document_rows(opener_rows: DataFrame, lines: DataFrame) -> DataFrame:
         "number",
         "dt",
         "description",
+        "HYEAR",
+        "HDOCNO",
     )
+    no_key = F.lit(None).cast("string")
     own_docs = lines.filter((F.col("origin") == PARTY) & (F.col("doc_origin") == PARTY)).select(
-        "doc_origin", "doc_seq", "journal_id", "period_id", "number", "dt", "description"
+        "doc_origin", "doc_seq", "journal_id", "period_id", "number", "dt", "description",
+        no_key.alias("HYEAR"), no_key.alias("HDOCNO"),
     )
     return ledger_docs.unionByName(own_docs)
 
@@ -256,7 +260,8 @@ def documents(opener_rows: DataFrame, lines: DataFrame) -> DataFrame:
     """The document table: ledger documents, then one per party line opening its own.
 
     Ledger documents are numbered by their opener's ``seq`` and party
-    documents after them by the party line's ``seq``.
+    documents after them by the party line's ``seq``. ``HYEAR`` and ``HDOCNO``, with
+    ``journal_id``, are the raw key of a ledger document.
     """
     numbered = sequential_ids(_document_rows(opener_rows, lines), "doc_origin", "doc_seq", "id")
     return numbered.select(
@@ -269,6 +274,8 @@ def documents(opener_rows: DataFrame, lines: DataFrame) -> DataFrame:
         "description",
         "doc_origin",
         "doc_seq",
+        "HYEAR",
+        "HDOCNO",
     )
 
 

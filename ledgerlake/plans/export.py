@@ -1,8 +1,8 @@
 """Export of reports as folders partitioned by fiscal year, for outside SQL clients.
 
-Each export writes a new version folder per report and then commits a
-manifest naming it, so a reader never sees a half-written export and an
-earlier export stays intact until the new one is committed.
+Each report has one fixed folder under the export's root. All reports are first
+written in full elsewhere and then take their places, so a failed export changes
+nothing. What they replace is kept under ``replaced`` until somebody removes it.
 """
 
 from __future__ import annotations
@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 from ledgerlake.plans.storage import TableStore
 
 
-def export_reports(spark: SparkSession, store_root: str, reports: dict[str, DataFrame]) -> dict:
-    """Write each report partitioned by ``period_year`` and commit them together."""
-    store = TableStore(spark, store_root)
-    tables = {name: store.write_table(df, name, "period_year") for name, df in reports.items()}
-    return store.commit({"tables": tables})
+def export_reports(spark: SparkSession, root: str, reports: dict[str, DataFrame]) -> dict[str, str]:
+    """Write each report partitioned by ``period_year``; returns the folder of each."""
+    store = TableStore(spark, root)
+    finished = {name: store.write_table(df, name, "period_year") for name, df in reports.items()}
+    folders = {name: f"{store.root}/{name}" for name in reports}
+    for name, folder in folders.items():
+        store.replace_folder(finished[name], folder)
+    return folders
 
 
-def exported_partition_counts(spark: SparkSession, manifest: dict) -> DataFrame:
+def exported_partition_counts(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
     """Rows per written partition, read back from the exported folders."""
     parts = []
-    for name, folder in sorted(manifest["tables"].items()):
+    for name, folder in sorted(folders.items()):
         parts.append(
             spark.read.parquet(folder)
             .groupBy(F.col("period_year").cast("int").alias("period_year"))

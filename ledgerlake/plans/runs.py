@@ -13,8 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.config import LedgerConfig
-from ledgerlake.operators import analytics
+from ledgerlake.config import DEFAULT_KPI_SETTINGS, KpiSetting, LedgerConfig
+from ledgerlake.functions.ledger import prefix_predicate
+from ledgerlake.operators import analytics, receivables, vat
 from ledgerlake.operators.kpis import kpi_period_matrix as _matrix
 from ledgerlake.operators.kpis import kpi_rows
 from ledgerlake.plans.model import Model, build_model
@@ -24,7 +25,23 @@ from ledgerlake.sources.extracts import LEDGER_LINES, PARTY_LINES, Extracts, ext
 
 STANDARD_CONFIG = LedgerConfig(excluded_years=(2020,))
 
-# Reporting date of the open-item ageing.
+# A company that books financial charges (65) apart, sells on 70 and 71 and settles taxes on 41 and 45.
+OWN_RANGES = LedgerConfig(
+    excluded_years=(2020,),
+    cost_filter="account_id like '6%' and account_id not like '65%'",
+    revenue_filter=prefix_predicate("7"),
+    kpis={
+        **DEFAULT_KPI_SETTINGS,
+        "cost.overhead": KpiSetting(filter=prefix_predicate("61", "64")),
+        "profit.gross": KpiSetting(filter=prefix_predicate("70", "71", "60")),
+        "profit.addedvalue": KpiSetting(filter=prefix_predicate("7", "60", "61", "64")),
+        "revenue.sales": KpiSetting(filter=prefix_predicate("70", "71")),
+        "revenue.other": KpiSetting(filter=prefix_predicate("72", "74")),
+        "solvency": KpiSetting(assets=prefix_predicate("40", "41"), liabilities=prefix_predicate("44", "45")),
+    },
+)
+
+# Reporting date of the open-item ageing and the dunning list.
 AGEING_DATE = "2024-12-31"
 
 
@@ -142,6 +159,11 @@ def kpi_calculation_selected(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stored(standard_model(spark, source_dir, config).kpidata, "kpidata_selected")
 
 
+def kpi_custom_filters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """KPIs of a company with its own account ranges, such as turnover on classes 70 and 71."""
+    return _stored(standard_model(spark, source_dir, OWN_RANGES).kpidata, "kpidata_own_ranges")
+
+
 def kpi_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return standard_model(spark, source_dir).kpi_report
 
@@ -265,6 +287,26 @@ def customer_statement(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.customer_statement(m.numbered_lines, m.parties)
 
 
+def _customer_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = standard_model(spark, source_dir)
+    return receivables.customer_lines(m.numbered_lines, m.journals, m.accounts, m.parties)
+
+
+def payment_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which open payment pays which open invoice, oldest first."""
+    columns = ["id", "party_id", "dt", "debit", "credit", "tallied"]
+    return receivables.payment_allocation(_stored(_customer_lines(spark, source_dir).select(*columns), "customer_lines"))
+
+
+def party_dunning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overdue customer invoices with the customer's last payment."""
+    return receivables.party_dunning(_customer_lines(spark, source_dir), AGEING_DATE)
+
+
+def vat_position(spark: SparkSession, source_dir: str) -> DataFrame:
+    return vat.vat_position(standard_model(spark, source_dir).history_report)
+
+
 def subledger_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.subledger_reconciliation(standard_model(spark, source_dir).history_report)
 
@@ -332,9 +374,9 @@ def report_export(spark: SparkSession, source_dir: str) -> DataFrame:
     from ledgerlake.plans.export import export_reports, exported_partition_counts
 
     m = standard_model(spark, source_dir)
-    manifest = export_reports(
+    folders = export_reports(
         spark,
         _store_root(spark, "export", source_dir),
         {"history": m.history_report, "balance": m.balance_report},
     )
-    return exported_partition_counts(spark, manifest)
+    return exported_partition_counts(spark, folders)

@@ -133,7 +133,7 @@ class TableStore:
             raise ValueError(f"table {table} has no partitions")
         out = frames[0]
         for frame in frames[1:]:
-            out = out.unionByName(frame)
+            out = out.unionByName(frame, allowMissingColumns=True)
         return out
 
     def partitions(self, folder: str, column: str = "period_year") -> dict[str, str]:
@@ -145,6 +145,25 @@ class TableStore:
             if name.startswith(prefix)
         }
 
+    def replace_folder(self, finished: str, target: str) -> Optional[str]:
+        """Put a finished folder in the place of ``target``; returns where the earlier contents are kept.
+
+        Both steps are renames, so readers find the old or the new contents, or for a
+        moment none, but never a mixture.
+        """
+        fs, place = self._fs(target), self._Path(target)
+        earlier = None
+        if fs.exists(place):
+            earlier = f"{self.root}/replaced/{place.getName()}-{uuid.uuid4().hex[:12]}"
+            fs.mkdirs(self._Path(earlier).getParent())
+            if not fs.rename(place, self._Path(earlier)):
+                raise IOError(f"could not set {target} aside")
+        if not fs.rename(self._Path(finished), place):
+            if earlier:
+                fs.rename(self._Path(earlier), place)
+            raise IOError(f"could not replace {target}")
+        return earlier
+
     # Stage records of a run ------------------------------------------------------------
     def stage_done(self, run_key: str, table: str) -> Optional[str]:
         """Folder of ``table`` if this run already finished writing it."""

@@ -1,13 +1,17 @@
 """Validation functions against plain-Python statements of the same rules."""
 
 import datetime as dt
+import math
+import random
 import re
 from decimal import ROUND_HALF_UP, Decimal
+from fractions import Fraction
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.ledger import safe_ratio
 from ledgerlake.functions.text import is_amount, is_date, is_int32, parse_amount, parse_int
 
 
@@ -73,3 +77,20 @@ def test_odd_values(spark):
 def test_random_texts(spark, values):
     for row in _evaluate(spark, values):
         assert (row.i, row.a, row.d) == (py_int32(row.s), py_amount(row.s), py_date(row.s)), row.s
+
+
+def test_ratios_round_once(spark):
+    """Quotients next to a half, against fractions of whole numbers."""
+    rng = random.Random(3)
+    amount = lambda: Decimal(rng.choice([rng.randint(-500, 500), rng.randint(-10**12, 10**12)])) / 100
+    rows = [(Decimal("3857143500.03"), Decimal("9000000000.07")), (Decimal(0), Decimal(3)), (Decimal(3), Decimal(0)), (None, Decimal(1)), (Decimal(1), None)]
+    rows += [(amount(), amount()) for _ in range(300)] + [(Decimal(n) / 100, Decimal(d)) for n in range(-60, 60, 7) for d in (-8, 8, 16, 160)]
+    df = spark.createDataFrame(rows, "n decimal(22,4), d decimal(22,4)")
+    for factor in (1, 100):
+        for row in df.select("n", "d", safe_ratio(F.col("n"), F.col("d"), factor).alias("q")).collect():
+            if row.n is None or not row.d:
+                assert row.q is None
+                continue
+            exact = Fraction(row.n) * factor * 10_000 / Fraction(row.d)
+            half_up = math.floor(abs(exact) + Fraction(1, 2)) * (1 if exact >= 0 else -1)
+            assert row.q == Decimal(half_up) / 10_000, row

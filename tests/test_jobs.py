@@ -114,12 +114,17 @@ def test_year_replacement(spark, source, scratch_dir):
 
 def test_report_export_round_trip(spark, source, scratch_dir):
     model = build_model(Extracts.from_dir(spark, source, "csv"), CONFIG)
-    manifest = export_reports(spark, _new_root(scratch_dir), {"history": model.history_report, "balance": model.balance_report})
-    counts = {(r.report, r.period_year): r.rows for r in exported_partition_counts(spark, manifest).collect()}
-    assert sum(v for (rep, _), v in counts.items() if rep == "history") == model.history_report.count()
-    back = spark.read.parquet(manifest["tables"]["history"]).select(*model.history_report.columns)
-    assert _rows(back) == _rows(model.history_report)
-    assert set(y for _, y in counts) == {2022, 2023}
+    root = _new_root(scratch_dir)
+    reports = {"history": model.history_report, "balance": model.balance_report}
+    export_reports(spark, root, {"history": model.history_report.limit(3), "balance": model.balance_report})
+    for _ in range(2):  # later exports take the place of earlier ones
+        folders = export_reports(spark, root, reports)
+        assert folders == {name: f"{root}/{name}" for name in reports}
+        counts = {(r.report, r.period_year): r.rows for r in exported_partition_counts(spark, folders).collect()}
+        assert sum(v for (rep, _), v in counts.items() if rep == "history") == model.history_report.count()
+        back = spark.read.parquet(f"{root}/history").select(*model.history_report.columns)
+        assert _rows(back) == _rows(model.history_report)
+        assert set(y for _, y in counts) == {2022, 2023}
 
 
 def test_strict_import_refuses_failing_checks(spark, source, scratch_dir):
