@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake import Extracts, LedgerConfig, build_model
+from ledgerlake.operators import kpis
 from ledgerlake.operators.reports import account_totals
 from ledgerlake.plans.export import export_reports, exported_partition_counts
 from ledgerlake.plans.importer import (
@@ -19,7 +20,8 @@ from ledgerlake.plans.importer import (
     stored_table,
 )
 from ledgerlake.plans.storage import TableStore
-from ledgerlake.plans.year_replace import replace_years, stored_account_totals
+from ledgerlake.plans.stored import StoredModel
+from ledgerlake.plans.year_replace import refresh_kpis, replace_years, restated_documents, stored_account_totals
 from tests import golden
 
 CONFIG = LedgerConfig(excluded_years=golden.EXCLUDED_YEARS)
@@ -112,6 +114,52 @@ def test_year_replacement(spark, source, scratch_dir):
     assert _rows(stored_account_totals(spark, root)) == merged
 
 
+@pytest.fixture(scope="module")
+def restated(spark, source, scratch_dir):
+    """A model whose 2023 is replaced by a batch with one changed, one new and one missing document."""
+    root = _new_root(scratch_dir)
+    full = Extracts.from_dir(spark, source, "csv")
+    store = TableStore(spark, root)
+    before = ImportJob(store, full, CONFIG, "base").run()
+    ledger = full.ledger.filter("HYEAR = '2023'")
+    keys = sorted({(r.HDBK, r.HDOCNO) for r in ledger.select("HDBK", "HDOCNO").collect()})
+    changed, gone = keys[0], keys[1]
+    is_key = lambda key: (F.col("HDBK") == key[0]) & (F.col("HDOCNO") == key[1])
+    extra = ledger.filter(is_key(changed)).limit(1).withColumn("seq", F.lit(900).cast("bigint"))
+    new = extra.withColumns({"HDOCNO": F.lit("777"), "seq": F.lit(901).cast("bigint")})
+    batch = full.with_lines(ledger.filter(~is_key(gone)).unionByName(extra).unionByName(new), full.party_lines.filter("HYEAR = '2023'"))
+    after = replace_years(spark, root, batch, (2023,), CONFIG, "batch", with_kpis=False)
+    return root, before, after, changed, gone
+
+
+def test_restated_documents(spark, restated):
+    root, before, after, changed, gone = restated
+    rows = {(r.HDBK, r.HDOCNO): r for r in restated_documents(spark, root, before, after).collect()}
+    assert {k: r.change for k, r in rows.items()} == {changed: "changed", gone: "removed", (changed[0], "777"): "added"}
+    assert rows[changed].lines_after == rows[changed].lines_before + 1
+    assert rows[gone].lines_after == 0 and rows[gone].debit_after == 0 and rows[gone].lines_before > 0
+    back = {(r.HDBK, r.HDOCNO): r.change for r in restated_documents(spark, root, after, before).collect()}
+    assert back == {changed: "changed", gone: "added", (changed[0], "777"): "removed"}
+    same = restated_documents(spark, root, after, after)
+    assert same.count() == 0 and same.columns == restated_documents(spark, root, before, after).columns
+
+
+def test_kpi_refresh_reads_the_changed_years(spark, restated, monkeypatch):
+    root, before, after, _, _ = restated
+    stale = _kpi_values(stored_table(spark, root, "kpidata"))
+    read = []
+    table = StoredModel.table
+    monkeypatch.setattr(StoredModel, "table", lambda self, name: read.append((name, *self.manifest["tables"]["history"])) or table(self, name))
+    refresh_kpis(spark, root, CONFIG)
+    assert {tuple(years) for name, *years in read if name == "history"} == {("2023",)}
+    fresh = _kpi_values(stored_table(spark, root, "kpidata"))
+    assert fresh != stale and fresh == _kpi_values(kpis.kpidata(StoredModel(spark, root, CONFIG).history_report, CONFIG))
+    committed = TableStore(spark, root).current()
+    assert refresh_kpis(spark, root, CONFIG) == committed == TableStore(spark, root).current()
+    refresh_kpis(spark, root, CONFIG.with_kpi("revenue.sales", enabled=False))
+    assert _kpi_values(stored_table(spark, root, "kpidata")) != fresh
+
+
 def test_report_export_round_trip(spark, source, scratch_dir):
     model = build_model(Extracts.from_dir(spark, source, "csv"), CONFIG)
     root = _new_root(scratch_dir)
