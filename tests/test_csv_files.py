@@ -7,15 +7,19 @@ import random
 import uuid
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake import Extracts, LedgerConfig, build_model
+from ledgerlake.plans import runs
 from ledgerlake.plans.csv_import import import_csv_files
 from ledgerlake.plans.stored import StoredModel
 from ledgerlake.sources.csv_files import CsvFormatError, csv_texts, parse_extract, records
 from ledgerlake.sources.extracts import JOURNALS, LAYOUTS, LEDGER_LINES, read_extract
 from tests import golden
+from tests.compare import data_dir
 
 CONFIG = LedgerConfig(excluded_years=golden.EXCLUDED_YEARS)
 
@@ -117,3 +121,18 @@ def test_plain_folder_of_csv_files(spark, scratch_dir):
     assert sorted((r.seq, r.HDOCNO, r.HREM) for r in rows) == [(i + 1, str(i), f"text\n{i}") for i in range(35)]
     texts = csv_texts(spark, {"ledger_extract": [os.path.join(folder, "a.csv"), os.path.join(folder, "b.csv")]})
     assert sorted((r.file_id, r.position, r.HDOCNO) for r in parse_extract(texts, LEDGER_LINES).collect())[-1] == (1, 4, "34")
+
+
+def test_same_records_as_tables(spark, scratch_dir):
+    """The CSV files of the test data give what their records give as extract tables."""
+    source = data_dir("sf0.001")
+    folder = os.path.join(scratch_dir, "tables-" + uuid.uuid4().hex[:8])
+    os.makedirs(folder)
+    files = spark.read.parquet(f"{source}/csv_export.parquet").orderBy("file_id").collect()
+    for layout in LAYOUTS:
+        rows = [r for f in files if f["extract"] == layout.table for r in csv.DictReader(io.StringIO(f.content, newline=""))]
+        columns = {name: [r[name] for r in rows] for name in layout.fields}
+        if layout.sequenced:
+            columns = {"seq": list(range(len(rows))), "exported_at": pa.nulls(len(rows), pa.timestamp("us", "UTC")), **columns}
+        pq.write_table(pa.table(columns), f"{folder}/{layout.table}.parquet")
+    assert bag(runs.ledger_import_csv(spark, source)) == bag(runs.history_report(spark, folder))
