@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.config import DEFAULT_KPI_SETTINGS, KpiSetting, LedgerConfig
 from ledgerlake.functions.ledger import prefix_predicate
-from ledgerlake.operators import analytics, receivables, vat
+from ledgerlake.operators import analytics, cash_flow, payables, receivables, vat
+from ledgerlake.operators.enrich import history_report as history_report_of
 from ledgerlake.operators.kpis import kpi_period_matrix as _matrix
 from ledgerlake.operators.kpis import kpi_rows
+from ledgerlake.operators.reports import supplier_report as supplier_report_of
+from ledgerlake.plans.group import consolidate, group_movements
 from ledgerlake.plans.model import Model, build_model
 from ledgerlake.plans.storage import TableStore, work_root
 from ledgerlake.plans.stored import StoredModel, report_summary
@@ -369,6 +372,38 @@ def stored_model_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     return report_summary(stored_model(spark, source_dir), spark)
 
 
+def cash_flow_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which account classes the money came from and went to, per month."""
+    stored = stored_model(spark, source_dir)
+    return cash_flow.cash_flow_statement(stored.lines, stored.accounts)
+
+
+def customer_vat_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly VAT listing; sales documents without a single customer are stored apart as ``unlisted_sales``."""
+    stored = stored_model(spark, source_dir)
+    documents = _stored(vat.sales_documents(stored.lines, stored.journals, stored.parties), "sales_documents")
+    _stored(documents.where("party_id is null and has_amounts"), "unlisted_sales")
+    return vat.customer_vat_listing(documents, stored.parties)
+
+
+def double_booked_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supplier invoices that look booked twice within 30 days."""
+    stored = stored_model(spark, source_dir)
+    rows = history_report_of(stored.lines, stored.journals, stored.accounts, stored.parties, carry=("document_id",))
+    return payables.double_booked_invoices(supplier_report_of(rows))
+
+
+def group_consolidation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One stored model of two companies, and the group's monthly movements by account class."""
+    ledger_import_csv(spark, source_dir)
+    companies = {
+        "main": stored_model(spark, source_dir),
+        "second": StoredModel(spark, _store_root(spark, "csv_model", source_dir), STANDARD_CONFIG),
+    }
+    root = _store_root(spark, "group", source_dir)
+    return group_movements(TableStore(spark, root), consolidate(spark, root, companies), list(companies))
+
+
 def report_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the history and balance reports by fiscal year; rows per written partition."""
     from ledgerlake.plans.export import export_reports, exported_partition_counts
