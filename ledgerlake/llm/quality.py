@@ -1,15 +1,17 @@
 """Quality filter: base rules, and a likelihood ratio of n-grams.
 
-Two multinomials over all terms and pairs of neighbouring terms describe trusted
+Two multinomials over terms and pairs of neighbouring words describe trusted
 documents and the corpus as a whole; a document counts once for each different
 n-gram. A document's score is the mean logarithm of their ratio over its n-grams,
 so it doesn't depend on its length: text as in trusted documents scores around 0,
 other text below. As a few abusive words hardly move the mean of a long text, the
 share of terms is judged too that the corpus uses and trusted documents all but avoid.
 
-N-grams go by 64-bit hashes of their own, however many the corpus has, and their
-ratios are looked up by a join. Everything is built-in functions, with sums per
-n-gram and per text that are mostly formed before a shuffle.
+Every term has a count of its own. Pairs are far more numerous and are counted in
+buckets, whose number grows with the square root of the corpus, as vocabularies do.
+N-grams of very few texts say nothing about either side and count as neutral, so the
+table of ratios is small next to the corpus and is usually sent to all tasks, which
+then score texts where they read them. Everything is built-in functions.
 """
 
 from __future__ import annotations
@@ -29,12 +31,18 @@ LEAST_SCORE = -0.25
 #: A term is avoided if its ratio is below this; the share of such terms that a kept document may reach.
 AVOIDED = -1.5
 AVOIDED_SHARE = 0.001
+#: Texts that must have an n-gram before it counts. Below 3 * (e^1.5 - 1) no term can be avoided.
+LEAST_TEXTS = 10
+#: Buckets of pairs for each square root of the number of texts, rounded up to a power of two.
+BUCKETS = 512
+#: Ratios up to this number are sent to all tasks; beyond it, n-grams are shuffled to them.
+SENT_RATIOS = 1 << 23
 #: Step that logarithms are rounded to.
 UNIT = 1e-6
 
 WORD_GAP = r"[\x20\x09-\x0D]+"
-#: Terms of the multinomials: runs of letters, digits, or other signs.
-TERM = r"\p{L}+|\p{N}+|[^\p{L}\p{N}\s]+"
+#: Between terms: white space and common punctuation; other signs are text.
+TERM_GAP = r"[\x20\x09-\x0D.,;:!?()'\"-]+"
 _POSITION_BITS = 26
 
 
@@ -79,7 +87,8 @@ def with_measures(documents: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     # The last two windows are short; no other window has their hashes.
-    window = lambda h, i: F.xxhash64(h, F.get("hashes", i + 1), F.get("hashes", i + 2))
+    after = lambda n: F.slice("hashes", n + 1, F.size("hashes"))
+    join = lambda a, b: F.xxhash64(a, b)
     measured = (
         documents.select("doc_id", "text", word_list(text).alias("words"))
         .select(
@@ -91,57 +100,54 @@ def with_measures(documents: DataFrame) -> DataFrame:
             let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
         )
-        .withColumn("grams", F.transform("hashes", window))
+        .withColumn("grams", F.zip_with(F.zip_with("hashes", after(1), join), after(2), join))
         .withColumn("n_repeat_words", repeated_words(F.col("grams")))
         .drop("hashes", "grams")
     )
     return measured.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
 
 
-def gram_hashes(documents: DataFrame, *columns: Column | str) -> DataFrame:
-    """``columns`` and ``grams``: hashes of the terms of ``text``, which are odd, and of its pairs, which are even."""
-    found = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(TERM), F.lit(0))
-    terms = documents.select(*columns, F.transform(found, lambda t: F.xxhash64(F.lower(t)).bitwiseOR(F.lit(1))).alias("terms"))
-    pair = lambda a, b: a.bitwiseXOR(F.shiftleft(b, 23)).bitwiseAND(F.lit(-2))
-    pairs = F.zip_with(F.slice("terms", 1, F.greatest(F.size("terms") - 1, F.lit(0))), F.slice("terms", 2, F.size("terms")), pair)
+def with_grams(documents: DataFrame, buckets: int, *columns: Column | str) -> DataFrame:
+    """``columns`` and ``grams``: a hash of each term of ``text``, which is odd, and the bucket of each pair, which is even.
+
+    ``grams`` is never empty. Use ``explode_outer`` on it: for ``explode``, Spark first
+    filters out empty lists, and computes every list once more for that.
+    """
+    words = F.split(F.lower(F.coalesce("text", F.lit(""))), TERM_GAP)
+    terms = documents.select(*columns, F.transform(words, lambda t: F.xxhash64(t).bitwiseOR(F.lit(1))).alias("terms"))
+    pair = lambda a, b: F.xxhash64(a, b).bitwiseAND(F.lit(2 * (buckets - 1)))
+    pairs = F.zip_with(F.slice("terms", 1, F.size("terms") - 1), F.slice("terms", 2, F.size("terms")), pair)
     kept = [c for c in terms.columns if c != "terms"]
     return terms.select(*kept, F.concat("terms", pairs).alias("grams"))
 
 
-def gram_counts(documents: DataFrame) -> DataFrame:
-    """For each n-gram, how many texts have it (``n``), and how many ``trusted`` ones (``target``)."""
-    each = gram_hashes(documents, "trusted").select("trusted", F.explode(F.array_distinct("grams")).alias("gram"))
-    return each.groupBy("gram").agg(F.count("*").alias("n"), F.count("trusted").alias("target"))
-
-
 def likelihood_ratios(space: Workspace, documents: DataFrame, trusted: DataFrame) -> tuple[DataFrame, int]:
-    """How much likelier trusted text uses each n-gram, as a logarithm in ``UNIT``.
-
-    N-grams of a single text that isn't trusted all have the same ratio; it is returned
-    by itself, and the table leaves them out.
-    """
-    chosen = space.keep(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1)))
-    counts = space.keep(gram_counts(documents.join(chosen, "doc_id", "left")))
+    """How much likelier trusted text uses each n-gram, as a logarithm in ``UNIT``, and the number of buckets."""
+    buckets = 1 << math.ceil(math.log2(BUCKETS * math.sqrt(documents.count() + 1)))
+    chosen = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1))
+    each = with_grams(documents.join(chosen, "doc_id", "left"), buckets, "trusted")
+    counts = each.select("trusted", F.explode_outer(F.array_distinct("grams")).alias("gram")).groupBy("gram").agg(F.count("*").alias("n"), F.count("trusted").alias("target"))
+    # The totals take all n-grams in, also those that are too rare for a ratio.
+    counts = counts.groupBy(F.when(F.col("n") >= LEAST_TEXTS, F.col("gram")).alias("gram")).agg(F.sum("n").alias("n"), F.sum("target").alias("target"))
+    counts = space.keep(counts)
     totals = counts.agg(F.sum("n").alias("n"), F.sum("target").alias("target")).first()
     share = (totals["target"] or 0) / (totals["n"] or 1)
     ratio = F.round(F.log((F.col("target") + PRIOR) / (F.col("n") * share + PRIOR)) / UNIT).cast("int")
-    ratios = space.keep(counts.where("n > 1 or target > 0").select("gram", ratio.alias("ratio")))
-    space.drop(chosen, counts)
-    return ratios, round(math.log(PRIOR / (share + PRIOR)) / UNIT)
+    return counts.where("gram is not null").select("gram", ratio.alias("ratio")), buckets
 
 
-def text_scores(documents: DataFrame, ratios: DataFrame, alone: int) -> DataFrame:
+def text_scores(documents: DataFrame, ratios: DataFrame, buckets: int) -> DataFrame:
     """For each text, by its hash, the mean ratio of its n-grams and the share of its terms that trusted documents avoid.
 
     Ratios are whole numbers of ``UNIT``, so sums don't depend on the order of rows.
     Copies of a text are summed together, which changes neither.
     """
-    each = gram_hashes(documents, F.xxhash64("text").alias("text_hash")).select("text_hash", F.explode("grams").alias("gram"))
-    ratio = F.coalesce("ratio", F.lit(alone))
+    each = with_grams(documents, buckets, F.xxhash64("text").alias("text_hash")).select("text_hash", F.explode_outer("grams").alias("gram"))
+    ratios = F.broadcast(ratios) if ratios.count() <= SENT_RATIOS else ratios
     term = F.col("gram").bitwiseAND(F.lit(1)) == 1
     return each.join(ratios, "gram", "left").groupBy("text_hash").agg(
-        (F.sum(ratio) * UNIT / F.count("*")).alias("score"),
-        (F.count(F.when(term & (ratio < AVOIDED / UNIT), 1)) / F.count(F.when(term, 1))).alias("avoided"),
+        (F.coalesce(F.sum("ratio"), F.lit(0)) * UNIT / F.count("*")).alias("score"),
+        (F.count(F.when(term & (F.col("ratio") < AVOIDED / UNIT), 1)) / F.count(F.when(term, 1))).alias("avoided"),
     )
 
 
@@ -158,9 +164,8 @@ def filter_documents(spark: SparkSession, documents: DataFrame, trusted: DataFra
     """
     space = Workspace(spark, "quality")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    ratios, alone = likelihood_ratios(space, texts, trusted.where("doc_id is not null"))
-    scores = space.keep(text_scores(texts, ratios, alone))
-    space.drop(ratios)
+    ratios, buckets = likelihood_ratios(space, texts, trusted.where("doc_id is not null"))
+    scores = space.keep(text_scores(texts, ratios, buckets))
     measured = with_measures(texts).withColumn("text_hash", F.xxhash64("text")).drop("text")
     scored = measured.join(scores, "text_hash", "left").drop("text_hash").fillna(0.0, ["score", "avoided"])
     good = (F.col("score") >= LEAST_SCORE) & (F.col("avoided") <= AVOIDED_SHARE)
