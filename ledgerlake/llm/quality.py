@@ -35,6 +35,8 @@ AVOIDED_SHARE = 0.001
 LEAST_TEXTS = 10
 #: Buckets of pairs for each square root of the number of texts, rounded up to a power of two.
 BUCKETS = 512
+#: Trusted texts that are counted at most; of more, a part is chosen by a hash of their ids.
+TRUSTED_TEXTS = 1 << 20
 #: Ratios up to this number are sent to all tasks; beyond it, n-grams are shuffled to them.
 SENT_RATIOS = 1 << 23
 #: Step that logarithms are rounded to.
@@ -124,8 +126,11 @@ def with_grams(documents: DataFrame, buckets: int, *columns: Column | str) -> Da
 def likelihood_ratios(space: Workspace, documents: DataFrame, trusted: DataFrame) -> tuple[DataFrame, int]:
     """How much likelier trusted text uses each n-gram, as a logarithm in ``UNIT``, and the number of buckets."""
     buckets = 1 << math.ceil(math.log2(BUCKETS * math.sqrt(documents.count() + 1)))
-    chosen = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1))
-    each = with_grams(documents.join(chosen, "doc_id", "left"), buckets, "trusted")
+    chosen = space.keep(trusted.select("doc_id").distinct())
+    parts = -(-chosen.count() // TRUSTED_TEXTS) or 1
+    chosen = chosen.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == 0).withColumn("trusted", F.lit(1))
+    # At most about TRUSTED_TEXTS ids are sent to all tasks, so no text is moved to find the trusted ones.
+    each = with_grams(documents.join(F.broadcast(chosen), "doc_id", "left"), buckets, "trusted")
     counts = each.select("trusted", F.explode_outer(F.array_distinct("grams")).alias("gram")).groupBy("gram").agg(F.count("*").alias("n"), F.count("trusted").alias("target"))
     # The totals take all n-grams in, also those that are too rare for a ratio.
     counts = counts.groupBy(F.when(F.col("n") >= LEAST_TEXTS, F.col("gram")).alias("gram")).agg(F.sum("n").alias("n"), F.sum("target").alias("target"))
@@ -156,7 +161,7 @@ def filter_documents(spark: SparkSession, documents: DataFrame, trusted: DataFra
 
     ``documents`` needs ``doc_id`` (long) and ``text``, ``trusted`` has the ``doc_id``
     of documents known to be good; other columns are ignored. The corpus
-    distribution covers all documents.
+    distribution covers all documents, the trusted one up to ``TRUSTED_TEXTS``.
 
     Returns a row for each row of ``documents``: ``doc_id``, the base measures,
     ``base_failed``, ``score``, ``avoided`` and ``kept``. A null text has no words and fails.
