@@ -14,6 +14,7 @@ turns that into numbers over the whole corpus, so no step sorts the corpus.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from itertools import chain
@@ -24,6 +25,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerlake.llm import spans
 from ledgerlake.llm.workspace import Workspace
@@ -32,6 +34,8 @@ from ledgerlake.llm.workspace import Workspace
 GRID = 256
 #: Distinct words whose ids a task remembers; beyond that, it forgets those it met only once.
 REMEMBERED = 1 << 21
+#: Words of letters that are tokenized as one text.
+JOINED = 100
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, task int, turn long"
 RUNS = "length long, first long, last long, sequence long, each long, at long"
@@ -39,36 +43,88 @@ RUNS = "length long, first long, last long, sequence long, each long, at long"
 
 _ALPHANUMERIC = np.zeros(256, dtype=bool)
 _ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x61, 0x7B)]] = True
+#: Small letters of ASCII and Latin-1.
+_SMALL = "".join(c for c in map(chr, range(0x100)) if c.islower() and c not in "\u00aa\u00b5\u00ba")
 _SIGN = ~_ALPHANUMERIC & ~spans.BLANKS & (np.arange(256) > 0x20) & (np.arange(256) < 0x7F)
 
 
+def _latin(data: np.ndarray) -> np.ndarray:
+    """Places of the second bytes of Latin-1 letters: two-byte characters from U+00C0, but the signs for times and divided by."""
+    at = np.flatnonzero(data[:-1] == 0xC3) + 1
+    return at[(data[at] != 0x97) & (data[at] != 0xB7)]
+
+
+def _small_letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to small letters of ASCII or Latin-1."""
+    small = (data >= 0x61) & (data <= 0x7A)
+    latin = _latin(data)
+    latin = latin[data[latin] >= 0x9F]
+    small[latin], small[latin - 1] = True, True
+    return small
+
+
 class WordIds:
     """Token ids of words, tokenized once each.
 
     The tokenizers this serves never join text across white space, so a text's
     ids are those of its words in a row. Most also split letters from the signs
     after them and ignore case; then ``word,`` and ``Word.`` share the ids of ``word``.
-    Only words of ASCII are lower-cased here: elsewhere a capital and the marks after
-    it may have to be composed first, which is left to the tokenizer.
+    Only words of ASCII and Latin-1 letters are lower-cased here: elsewhere a capital and
+    the marks after it may have to be composed first, which is left to the tokenizer.
+
+    A tokenizer takes far longer to start a text than to read a word. So where its
+    vocabulary marks the ends of words, words of small letters, which it would leave as
+    they are, are given to it many at a time, and the marks part their ids again.
     """
 
     def __init__(self, path: str, end_id: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_file(path)
         self.markers = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         whole, parts = self._ids(["Word,", "Été.-"]), self._ids(["word", ",", "été", ".-"])
         self.splits = whole == [parts[0] + parts[1], parts[2] + parts[3]]
+        self.plain, self.closes = self._plain()
         self.keys = np.zeros(0, dtype=np.uint64)
         self.places = np.zeros(0, dtype=np.int64)
         # Word 0 stands for the end of a document.
         self.starts, self.sizes = np.zeros(1, dtype=np.int64), np.ones(1, dtype=np.int64)
         self.ids, self.again = np.array([end_id], dtype=np.uint32), np.ones(1, dtype=bool)
 
+    def _plain(self) -> tuple[Optional[Tokenizer], np.ndarray]:
+        """The tokenizer for words that it wouldn't normalize, and which ids end a word; none if ids don't tell."""
+        settings = json.loads(self.tokenizer.to_str())
+        mark = settings["model"].get("end_of_word_suffix")
+        normalizer = self.tokenizer.normalizer
+        if not self.splits or not mark or (normalizer and normalizer.normalize_str(_SMALL) != _SMALL):
+            return None, np.zeros(0, dtype=bool)
+        closes = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        closes[[i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith(mark)]] = True
+        return Tokenizer.from_str(json.dumps(settings | {"normalizer": None})), closes
+
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _new_ids(self, words: list[str], small: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each has; ``small`` tells the words of small letters."""
+        if self.plain is not None and small.any():
+            chosen = [words[i] for i in np.flatnonzero(small)]
+            texts = [" ".join(chosen[i: i + JOINED]) for i in range(0, len(chosen), JOINED)]
+            found = self.plain.encode_batch_fast(texts, add_special_tokens=False)
+            joined = np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32)
+            ends = np.flatnonzero(self.closes[joined]) + 1
+            if len(ends) == len(chosen) and ends[-1] == len(joined):
+                others = self._ids([words[i] for i in np.flatnonzero(~small)])
+                sizes = np.empty(len(words), dtype=np.int64)
+                sizes[small] = np.diff(ends, prepend=0)
+                sizes[~small] = [len(x) for x in others]
+                ids = np.empty(sizes.sum(), dtype=np.uint32)
+                of_small = np.repeat(small, sizes)
+                ids[of_small] = joined
+                ids[~of_small] = np.fromiter(chain.from_iterable(others), np.uint32)
+                return ids, sizes
+        ids = self._ids(words)
+        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
+
     def _forget(self) -> None:
         """Drop the words that were met in one slice only."""
         kept = np.flatnonzero(self.again)
@@ -87,10 +143,14 @@ class WordIds:
         if not self.splits or any(m in part.data.tobytes() for m in self.markers):
             return part, found
         data = spans.LOWER[part.data]
-        other = np.flatnonzero(part.data >= 0x80)
         plain = _ALPHANUMERIC[data]
-        # Two-byte letters of Latin-1, which are all letters but the signs for times and divided by.
-        plain[1:] |= (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+        latin = _latin(data)
+        plain[latin] = True
+        # The second byte of a capital is 0x20 less than that of its small letter.
+        data[latin[data[latin] < 0x9F]] += 0x20
+        other = part.data >= 0x80
+        other[latin], other[latin - 1] = False, False
+        other = np.flatnonzero(other)
         cuts = np.flatnonzero(plain[:-1] & _SIGN[data[1:]]) + 1
         cuts = cuts[~np.isin(cuts, part.bounds)]
         starts, ends = np.sort(np.r_[found.starts, cuts]), np.sort(np.r_[found.ends, cuts])
@@ -117,10 +177,12 @@ class WordIds:
         if len(new):
             text = part.data.tobytes()
             chosen = first[new]
-            ids = self._ids([text[a:b].decode("utf-8", "replace") for a, b in zip(found.starts[chosen], found.ends[chosen])])
-            sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
+            starts, ends = found.starts[chosen], found.ends[chosen]
+            other = np.r_[0, np.cumsum(~_small_letters(part.data))]
+            words = [text[a:b].decode("utf-8", "replace") for a, b in zip(starts.tolist(), ends.tolist())]
+            ids, sizes = self._new_ids(words, other[starts] == other[ends])
             ends = len(self.ids) + np.cumsum(sizes)
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))])
+            self.ids = np.concatenate([self.ids, ids])
             self.keys = np.insert(self.keys, at[new], distinct[new])
             self.places = np.insert(self.places, at[new], len(self.starts) + np.arange(len(new)))
             self.starts = np.concatenate([self.starts, ends - sizes])

@@ -50,7 +50,7 @@ def test_capitals_with_marks():
     from ledgerlake.llm import packing, spans
 
     tokenizer = Tokenizer.from_file(PATH)
-    rows = ["H\u0331a", "J\u030c", "xW\u030a.", "The T\u0308, AND", "It's (H\u0331A)-B", "\u0331H", "ÉT\u0308É"]
+    rows = ["ÀÖØÞ àöøþ ßÿ×÷ CIÓN, Ñu", "Ó\u0301 ó\u0301", "naïve ªb µ Ýž", "H\u0331a", "J\u030c", "xW\u030a.", "The T\u0308, AND", "It's (H\u0331A)-B", "\u0331H", "ÉT\u0308É"]
     (part,) = spans.slices(pa.array(rows))
     ids, bounds = packing.WordIds(PATH, 1).encode(part)
     for i, row in enumerate(rows):
