@@ -11,6 +11,7 @@ over the whole text before spans are read off.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,12 +23,15 @@ from ledgerlake.llm import spans
 from ledgerlake.llm.tagger import Tagger, decode, train
 
 KINDS = ("email", "ip", "card", "phone")
+#: What each kind looks like. Runs are taken whole, and an IP address starts where its digits do, so that long
+#: runs aren't searched again from each of their characters. Email addresses are found from their ``@``.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
-    "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
+    "card": re.compile(r"[0-9](?:[\x20-]?[0-9])++"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+MAILBOX = string.ascii_letters + string.digits + "._%+-"
+DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 
 #: Documents with a digit or ``@`` that labelled spans for training are taken from, and windows used of them.
 TRAINING_DOCUMENTS = 1_000
@@ -52,20 +56,29 @@ def _luhn(digits: str) -> bool:
 
 
 def _holds(kind: str, text: str) -> bool:
-    if kind == "email":
-        return True
     if kind == "ip":
         return all(len(p) <= 3 and int(p or 0) <= 255 for p in (x.lstrip("0") for x in text.split(".")))
     digits = re.sub("[^0-9]", "", text)
     return 12 <= len(digits) <= 19 and _luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each email address: what may stand before an ``@``, as far back as the last address or ``@``."""
+    at = 0
+    while (sign := text.find("@", at)) >= 0:
+        start = at + len(text[at:sign].rstrip(MAILBOX))
+        domain = DOMAIN.match(text, sign)
+        at = sign + 1
+        if domain and start < sign:
+            yield start, domain.end()
+            at = domain.end()
+
+
 def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     """Spans that the patterns find: start, place of the kind in ``KINDS``, and end."""
-    found = []
-    for k, kind in enumerate(KINDS):
-        if kind != "email" or "@" in text:
-            found += [(m.start(), k, m.end()) for m in PATTERNS[kind].finditer(text) if _holds(kind, m.group())]
+    found = [(start, 0, end) for start, end in _emails(text)]
+    for kind, pattern in PATTERNS.items():
+        found += [(m.start(), KINDS.index(kind), m.end()) for m in pattern.finditer(text) if _holds(kind, m.group())]
     return sorted(found)
 
 

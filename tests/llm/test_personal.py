@@ -1,6 +1,7 @@
 """Personal data: hand-worked patterns, gradients, held-out accuracy and odd rows. All data is made up."""
 
 import random
+import re
 
 import numpy as np
 
@@ -19,6 +20,36 @@ def test_patterns():
     assert kinds("9" * 6000 + ".1.1.1") == []
 
 
+PLAIN = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def test_patterns_equal_plain_ones():
+    """Searches that take runs whole find what a search from every character finds."""
+    rng = random.Random(8)
+    held = lambda kind, text: kind == "email" or personal._holds(kind, text)
+    found = 0
+    for alphabet in ("a@.", "a@._-1", "12.", "1 -", "+1 ().-", "ab1@.+- é_"):
+        for _ in range(4000):
+            text = "".join(rng.choices(alphabet, k=rng.randint(0, 45)))
+            want = sorted((m.start(), k, m.end()) for k, kind in enumerate(personal.KINDS) for m in re.finditer(PLAIN[kind], text) if held(kind, m.group()))
+            assert personal.fixed_spans(text) == want, text
+            found += len(want)
+    assert found > 1000
+
+
+def test_very_long_runs():
+    """Searching these from every character would take hours."""
+    n = 1_000_000
+    assert personal.fixed_spans("7" * n + " 1.2.3.4") == [(n + 1, 1, n + 8)]
+    assert personal.fixed_spans("a" * n + " b@c.de " + "@" * n + "a." * n) == [(n + 1, 0, n + 7)]
+    assert personal.fixed_spans("1." * n)[-1] == (2 * n - 8, 1, 2 * n - 1)
+
+
 def made_up(rng):
     number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
     words = lambda: " ".join("".join(rng.choices("abcdeé", k=rng.randint(2, 8))) for _ in range(rng.randint(3, 12)))
