@@ -31,6 +31,8 @@ from ledgerlake.llm.workspace import Workspace
 GRAM = 20
 #: Text of a block, in bytes, on average; also the most that one anchor brings to a block.
 BLOCK_BYTES = 1 << 20
+#: Text that is hashed at a time, in bytes; the numbers made of it stay in a processor's cache.
+HASHED_BYTES = 1 << 17
 
 STRETCHES = "key long, same long, doc_id long, version long, start long, stop long, twice boolean, text binary"
 STRINGS = "key long, same long, doc_id long, version long, start long"
@@ -56,7 +58,7 @@ def _rows_of(part: spans.Slice, at: np.ndarray) -> np.ndarray:
 def _anchor_rows(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in spans.slices(batch.column("text")):
+            for part in spans.slices(batch.column("text"), HASHED_BYTES):
                 _, _, grams, used = _anchors(part, length)
                 at = np.flatnonzero(used)
                 ids = batch.column("doc_id").take(pa.array(_rows_of(part, at) + part.first))
@@ -71,18 +73,18 @@ def _stretches(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in spans.slices(batch.column("text")):
+            for part in spans.slices(batch.column("text"), HASHED_BYTES):
                 least, fits, grams, used = _anchors(part, length)
-                at = np.flatnonzero(fits)
-                row = _rows_of(part, at)
-                at = at[marked(least[at], row, batch.column("anchors"), part) >= 0] if len(at) else at
-                if not len(at):
+                # Strings that fit end with their row, so those of two rows are never neighbours.
+                new = np.r_[True, (least[1:] != least[:-1]) | (fits[1:] != fits[:-1])][: len(least)]
+                begins = np.flatnonzero(new)
+                ends = np.r_[begins[1:], len(least)][: len(begins)] - 1 + length
+                begins, ends = begins[fits[begins]], ends[fits[begins]]
+                row = _rows_of(part, begins)
+                own = marked(least[begins], row, batch.column("anchors"), part) >= 0
+                begins, ends, row = begins[own], ends[own], row[own]
+                if not len(begins):
                     continue
-                row = _rows_of(part, at)
-                new = np.ones(len(at), dtype=bool)
-                new[1:] = (np.diff(at) > 1) | (least[at[1:]] != least[at[:-1]]) | (row[1:] != row[:-1])
-                first = np.flatnonzero(new)
-                begins, ends = at[first], at[np.r_[first[1:], len(at)] - 1] + length
                 # An anchor that a stretch holds twice may repeat within it.
                 places = np.flatnonzero(used)
                 close = (np.diff(places) <= width) & (grams[places[1:]] == grams[places[:-1]])
@@ -94,10 +96,10 @@ def _stretches(length: int):
                     [
                         spans.as_long(least[begins]),
                         spans.as_long(spans.hash_ranges(part.data, begins, ends)),
-                        batch.column("doc_id").take(pa.array(row[first] + part.first)),
-                        batch.column("version").take(pa.array(row[first] + part.first)),
-                        pa.array(begins - part.bounds[row[first]]),
-                        pa.array(ends - part.bounds[row[first]]),
+                        batch.column("doc_id").take(pa.array(row + part.first)),
+                        batch.column("version").take(pa.array(row + part.first)),
+                        pa.array(begins - part.bounds[row]),
+                        pa.array(ends - part.bounds[row]),
                         pa.array(doubled[ends] > doubled[begins]),
                         pa.array([text[a:b] for a, b in zip(begins.tolist(), ends.tolist())], pa.binary()),
                     ],
@@ -107,11 +109,12 @@ def _stretches(length: int):
     return run
 
 
-def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
-    """Suffixes of ``text`` (bytes) in the order of their first ``depth`` bytes.
+def suffix_array(text: np.ndarray, depth: int, wanted: np.ndarray) -> np.ndarray:
+    """The ``wanted`` suffixes of ``text`` (bytes) in the order of their first ``depth`` bytes.
 
     Stage one sorts the suffixes smaller than their successor; stage two takes the
     buckets of first bytes in order and puts the predecessor of each suffix next.
+    So a wanted suffix takes with it all up to the next one that is sorted directly.
     """
     n = len(text)
     if not n:
@@ -121,11 +124,15 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     end = change[np.searchsorted(change, np.arange(n))]
     smaller = (end < n - 1) & (text[end] < text[np.minimum(end + 1, n - 1)])
     direct = np.flatnonzero(smaller)
+    last = np.flatnonzero(wanted & ~np.r_[wanted[1:], False])
+    steps = np.bincount(last, minlength=n + 1) - np.bincount(np.r_[direct, n - 1][np.searchsorted(direct, last)] + 1, minlength=n + 1)
+    used = wanted | (np.cumsum(steps)[:n] > 0)
+    direct = direct[used[direct]]
     keys = np.ascontiguousarray(sliding_window_view(padded, depth)[direct]).view(f"S{depth}").ravel()
     direct = direct[np.argsort(keys, kind="stable")]
     starts = np.searchsorted(text[direct], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
-    waiting[text[-1]].append(np.array([n - 1]))
+    waiting[text[-1]].append(np.flatnonzero(used[n - 1:]) + n - 1)
     out = []
     for byte in range(256):
         own = []
@@ -133,16 +140,17 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
         while len(level):
             own.append(level)
             before = level[level > 0] - 1
-            level = before[text[before] == byte]
+            level = before[(text[before] == byte) & used[before]]
         bucket = np.concatenate([*own, direct[starts[byte]: starts[byte + 1]]])
         out.append(bucket)
         before = bucket[bucket > 0] - 1
-        before = before[text[before] > byte]
+        before = before[(text[before] > byte) & used[before]]
         before = before[np.argsort(text[before], kind="stable")]
         values, cuts = np.unique(text[before], return_index=True)
         for value, piece in zip(values, np.split(before, cuts[1:])):
             waiting[value].append(piece)
-    return np.concatenate(out)
+    order = np.concatenate(out)
+    return order[wanted[order]]
 
 
 def _agree(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
@@ -162,20 +170,20 @@ def _sorted_block(length: int):
         sizes = np.array([len(p) for p in pieces])
         text = np.frombuffer(b"".join(pieces), dtype=np.uint8)
         offsets = np.cumsum(sizes) - sizes
-        order = suffix_array(text, length)
-        piece = np.searchsorted(offsets, order, side="right") - 1
-        inside = order - offsets[piece] + length <= sizes[piece]
-        order, piece = order[inside], piece[inside]
-        position = starts[piece] + order - offsets[piece]
+        piece_at = np.repeat(np.arange(len(pieces)), sizes)
+        position_at = np.arange(len(text)) + np.repeat(starts - offsets, sizes)
+        # One number for document and position; texts are shorter than 2^32 bytes.
+        place_at = np.repeat(np.unique(ids, return_inverse=True)[1] << 32, sizes) + position_at
+        fits = np.arange(len(text)) + length <= np.repeat(offsets + sizes, sizes)
+        order = suffix_array(text, length, fits)
         # The earliest place of each group of equal strings stays.
-        group = np.cumsum(~_agree(text, order, length))
-        ranked = np.lexsort((position, ids[piece], group))
-        group, position, owner, piece = group[ranked], position[ranked], ids[piece][ranked], piece[ranked]
-        head = np.searchsorted(group, group)
-        gone = (owner != owner[head]) | (position != position[head])
-        piece, position = piece[gone], position[gone]
-        by_place = np.lexsort((position, piece))
-        piece, position = piece[by_place], position[by_place]
+        heads = np.flatnonzero(~_agree(text, order, length))
+        place = place_at[order]
+        earliest = np.repeat(np.minimum.reduceat(place, heads), np.diff(np.r_[heads, len(order)]))
+        gone = np.zeros(len(text), dtype=bool)
+        gone[order[place != earliest]] = True
+        gone = np.flatnonzero(gone)
+        piece, position = piece_at[gone], position_at[gone]
         new = np.ones(len(piece), dtype=bool)
         new[1:] = (np.diff(piece) > 0) | (np.diff(position) > 1)
         first = np.flatnonzero(new)
@@ -263,9 +271,10 @@ def remove_repeated_bytes(spark: SparkSession, documents: DataFrame, length: int
     # Tells rows with the same id but different texts apart.
     texts = texts.withColumn("version", F.xxhash64("text"))
     named = texts.where("doc_id is not null")
-    anchors = named.mapInArrow(_anchor_rows(length), "key long, doc_id long")
+    anchors = space.keep(named.mapInArrow(_anchor_rows(length), "key long, doc_id long"))
     shared = space.keep(anchors.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
     listed = space.keep(anchors.join(shared, "key").groupBy("doc_id").agg(F.collect_set("key").alias("anchors")))
+    space.drop(anchors, shared)
     stretches = space.keep(named.join(listed, "doc_id").mapInArrow(_stretches(length), STRETCHES))
     place = F.struct("doc_id", "start")
     first = F.min(place).alias("first")
@@ -286,7 +295,7 @@ def remove_repeated_bytes(spark: SparkSession, documents: DataFrame, length: int
     later = strings.join(earliest, ["key", "same"]).where(place != F.col("first"))
     later = later.select("doc_id", "version", "start", (F.col("start") + length).alias("stop"))
     repeats = space.keep(copies.union(edges).union(later).groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("repeats")))
-    space.drop(shared, listed, stretches, firsts, open_keys, single, strings, earliest)
+    space.drop(listed, stretches, firsts, open_keys, single, strings, earliest)
     none = F.array().cast("array<struct<start:long,stop:long>>")
     return (
         texts.join(repeats, ["doc_id", "version"], "left")

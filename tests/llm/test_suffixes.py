@@ -12,8 +12,12 @@ def test_suffix_order():
     rng = random.Random(2)
     for _ in range(200):
         text = bytes(rng.choice(b"\x00ab\xff"[: rng.randint(1, 4)]) for _ in range(rng.randint(1, 60)))
-        got = [text[i: i + 70] for i in suffix_array(np.frombuffer(text, np.uint8), 70)]
-        assert len(got) == len(text) and [g.ljust(70, b"\0") for g in got] == sorted(g.ljust(70, b"\0") for g in got)
+        for share in (1, 0.5, 0.1):
+            wanted = np.array([rng.random() < share for _ in text])
+            order = suffix_array(np.frombuffer(text, np.uint8), 70, wanted)
+            assert sorted(order.tolist()) == np.flatnonzero(wanted).tolist()
+            got = [text[i: i + 70].ljust(70, b"\0") for i in order]
+            assert got == sorted(got)
 
 
 def plain(rows, length):
